@@ -1,0 +1,67 @@
+"""Exactly-once per-batch state for the streaming syncs.
+
+Each micro-batch reduces its rows to small associative aggregates (newest
+version per id, earliest insert, latest ``DONE``, tombstoned customers) and
+appends them as one delta. A delta lands in a fresh attempt folder and is
+published by atomically creating ``_commits/{batch_id}.json``; a replayed
+batch finds its commit and writes nothing, so a restart neither loses nor
+repeats a batch. Readers combine all committed deltas with the same
+aggregates, which gives the same answer however the input was batched.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tablesync.sources import fs
+
+
+class DeltaLog:
+    """Committed per-batch deltas of one kind of state below ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _commit_path(self, batch_id: int) -> str:
+        return f"{self.root}/_commits/{batch_id:012d}.json"
+
+    def committed(self, batch_id: int) -> bool:
+        return fs.exists(self.spark, self._commit_path(batch_id))
+
+    def append(self, batch_id: int, parts: dict[str, DataFrame]) -> bool:
+        """Write the named deltas of one batch and commit them; False if already done."""
+        if self.committed(batch_id):
+            return False
+        attempt = f"{self.root}/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        for name, df in parts.items():
+            df.write.mode("errorifexists").parquet(f"{attempt}/{name}")
+        fs.mkdirs(self.spark, f"{self.root}/_commits")
+        return fs.write_text_once(self.spark, self._commit_path(batch_id), json.dumps({"attempt": attempt}))
+
+    def read(self, name: str, schema) -> DataFrame:
+        """Every committed delta of ``name`` (empty when there is none)."""
+        paths = []
+        for entry in fs.list_names(self.spark, f"{self.root}/_commits"):
+            if entry.endswith(".json"):
+                meta = json.loads(fs.read_text(self.spark, f"{self.root}/_commits/{entry}"))
+                paths.append(f"{meta['attempt']}/{name}")
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+
+def stream_paths(source: str) -> list[str]:
+    """Arguments for a file stream source: a folder, or a glob naming a single file.
+
+    The file source watches folders; a single Parquet file is given as a glob
+    in its parent folder so the source can list it.
+    """
+    source = source.rstrip("/")
+    if source.endswith(".parquet") and "/" in source:
+        parent, name = source.rsplit("/", 1)
+        return [f"{parent}/{{{name}}}"]
+    return [source]
