@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 # Shift between the scheduler's logical time and the source's wall clock.
 DEFAULT_OFFSET_HOURS = 7
-HOUR = F.expr("INTERVAL 1 HOUR")
-WEEK = F.expr("INTERVAL 7 DAYS")
 
 
 def hours(n: int) -> Column:
@@ -38,7 +36,7 @@ def window_starts(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     h = floor_hour(c)
     return F.when(c.isNull(), F.array().cast("array<timestamp_ntz>")).when(
-        c == h, F.array(h - HOUR, h)
+        c == h, F.array(h - hours(1), h)
     ).otherwise(F.array(h))
 
 

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablesync.functions.windows import HOUR, floor_hour, label_ymd, label_ymdh, window_starts
+from tablesync.functions.windows import floor_hour, hours, label_ymd, label_ymdh, window_starts
 from tablesync.operators import audit
 from tablesync.operators.dedup import dedupe_by_seq
 from tablesync.session import apply_conf
@@ -87,7 +87,7 @@ def assign_windows(spark: SparkSession, root: str) -> DataFrame:
     return tagged.select(
         "seq",
         "start_date",
-        (start + HOUR).alias("end_date"),
+        (start + hours(1)).alias("end_date"),
         label_ymd(start).alias("ymd"),
         label_ymdh(start).alias("ymdh"),
     )
@@ -103,7 +103,7 @@ def window_change_counts(spark: SparkSession, root: str) -> DataFrame:
 def late_changes(spark: SparkSession, root: str) -> DataFrame:
     """Changes captured after the last window holding them had closed."""
     log = dedupe_by_seq(_log(spark, root))
-    closes = floor_hour("op_ts") + HOUR
+    closes = floor_hour("op_ts") + hours(1)
     return log.where(F.col("captured_at") > closes).select(
         "seq",
         "id",
@@ -117,7 +117,7 @@ def late_changes(spark: SparkSession, root: str) -> DataFrame:
 def windows_to_rerun(spark: SparkSession, root: str) -> DataFrame:
     """Windows whose extract ran before some of their changes were captured."""
     tagged = change_windows(_log(spark, root))
-    late = tagged.where(F.col("captured_at") > F.col("start_date") + HOUR)
+    late = tagged.where(F.col("captured_at") > F.col("start_date") + hours(1))
     return late.groupBy("start_date").agg(
         F.count(F.lit(1)).alias("late_changes"), F.countDistinct("id").alias("late_ids")
     )
@@ -199,7 +199,7 @@ def anomalous_window_volume(spark: SparkSession, root: str, threshold: float = 3
     log = _log(spark, root)
     counts = change_windows(log).groupBy("start_date").agg(F.count(F.lit(1)).alias("changes"))
     span = log.agg(F.min(floor_hour("op_ts")).alias("lo"), F.max(floor_hour("op_ts")).alias("hi"))
-    grid = span.select(F.explode(F.sequence("lo", "hi", HOUR)).alias("start_date"))
+    grid = span.select(F.explode(F.sequence("lo", "hi", hours(1))).alias("start_date"))
     volume = grid.join(counts, "start_date", "left").fillna(0, ["changes"]).select(
         "start_date",
         F.hour("start_date").alias("hour_of_day"),

@@ -29,7 +29,8 @@ def _same(columns: list[str], left: str, right: str) -> Column:
     return cond
 
 
-NEWEST = [F.col("updated_at"), F.col("created_at")]
+# Ordering of "newest": greatest updated_at, then created_at, NULL lowest.
+NEWEST = ["updated_at", "created_at"]
 
 
 def newest_rows(replica: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.functions.windows import HOUR, floor_hour, hours, parse_override
+from tablesync.functions.windows import floor_hour, hours, parse_override
 from tablesync.session import apply_conf
 from tablesync.sources.tables import read_table
 
@@ -54,7 +54,7 @@ def hour_grid(runs: DataFrame) -> DataFrame:
     span = runs.where(F.col("run_type") == SCHEDULED).groupBy("sync").agg(
         F.min("logical_date").alias("lo"), F.max("logical_date").alias("hi")
     )
-    return span.select("sync", F.explode(F.sequence("lo", "hi", HOUR)).alias("logical_date"))
+    return span.select("sync", F.explode(F.sequence("lo", "hi", hours(1))).alias("logical_date"))
 
 
 def _succeeded(runs: DataFrame) -> DataFrame:
