@@ -18,6 +18,7 @@ row enters only the window(s) of its current ``updated_at``.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +39,12 @@ HOUR = dt.timedelta(hours=1)
 SPAN = (dt.datetime(2024, 10, 1), dt.datetime(2024, 11, 30, 23))
 HARD_DELETE_START = dt.datetime(2024, 10, 31)
 DEFAULT_CHANGE_LOG_WINDOW = (dt.datetime(2024, 11, 19), dt.datetime(2024, 11, 22))
+# Windows per commit. Soft-delete groups carry only batch rows, so a whole
+# span fits one job; hard-delete groups carry each customer's tombstone windows
+# on its rows, so they are kept to two weeks to bound those arrays.
 WINDOWS_PER_COMMIT = 24 * 7
+SOFT_WINDOWS_PER_COMMIT = 24 * 62
+HARD_WINDOWS_PER_COMMIT = 24 * 14
 
 
 def window_entries(rows: DataFrame, cursor: str, first: dt.datetime, last: dt.datetime, order: list) -> DataFrame:
@@ -62,6 +68,13 @@ def tombstone_windows(tombstones: DataFrame, first: dt.datetime, last: dt.dateti
     return tagged.where(F.col("window_start").between(lo, hi)).distinct()
 
 
+def _materialise(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` partitioned by the day of ``window_start`` and read it back."""
+    day = F.to_date("window_start").alias("window_day")
+    df.withColumn("window_day", day).write.mode("errorifexists").partitionBy("window_day").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _chunks(windows: list[dt.datetime], size: int) -> list[list[dt.datetime]]:
     """Group non-empty windows into runs covering at most ``size`` hours each."""
     groups: list[list[dt.datetime]] = []
@@ -97,9 +110,12 @@ def catch_up(
     if start > last:
         return 0
     lo, hi = F.lit(start).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz")
-    entries = entries.where(F.col("window_start").between(lo, hi))
+    # Materialise the batch rows and tombstones once, laid out by day of their
+    # window, so each group reads only its own days instead of recomputing them.
+    work = f"{store.root}/_work/{uuid.uuid4().hex[:12]}"
+    entries = _materialise(entries.where(F.col("window_start").between(lo, hi)), f"{work}/entries")
     if tombstones is not None:
-        tombstones = tombstones.where(F.col("window_start").between(lo, hi))
+        tombstones = _materialise(tombstones.where(F.col("window_start").between(lo, hi)), f"{work}/tombstones")
     # The distinct non-empty window starts: at most one value per hour of the span.
     busy = entries.select("window_start")
     if tombstones is not None:
@@ -109,7 +125,8 @@ def catch_up(
     for group in _chunks(windows, windows_per_commit):
         g0, g1 = group[0], group[-1]
         glo, ghi = F.lit(g0).cast("timestamp_ntz"), F.lit(g1).cast("timestamp_ntz")
-        group_entries = entries.where(F.col("window_start").between(glo, ghi))
+        days_of_group = F.col("window_day").between(F.lit(g0.date()), F.lit(g1.date()))
+        group_entries = entries.where(days_of_group & F.col("window_start").between(glo, ghi)).drop("window_day")
         scope_days = store.days() if lookback is None else store.days_between(g0 - lookback, g1 + HOUR)
         # Flag the rows a window of this group can touch: by id (an entry) or by customer (a tombstone).
         flagged = store.read(scope_days).join(
@@ -118,7 +135,7 @@ def catch_up(
         involved_flag = F.coalesce(F.col("_by_id"), F.lit(False))
         tomb_arrays = None
         if tombstones is not None:
-            group_tombs = tombstones.where(F.col("window_start").between(glo, ghi))
+            group_tombs = tombstones.where(days_of_group & F.col("window_start").between(glo, ghi))
             tomb_arrays = group_tombs.groupBy("customer_id").agg(
                 F.array_sort(F.collect_list("window_start")).alias("tombs")
             )
@@ -158,7 +175,7 @@ def change_log_entries(changes: DataFrame, first: dt.datetime, last: dt.datetime
 
 
 def catch_up_soft_delete(
-    spark: SparkSession, root: str, windows_per_commit: int = WINDOWS_PER_COMMIT
+    spark: SparkSession, root: str, windows_per_commit: int = SOFT_WINDOWS_PER_COMMIT
 ) -> DataFrame:
     """Backfill every hourly window of the span into the soft-delete replica."""
     apply_conf(spark)
@@ -170,7 +187,7 @@ def catch_up_soft_delete(
 
 
 def catch_up_hard_delete(
-    spark: SparkSession, root: str, windows_per_commit: int = WINDOWS_PER_COMMIT
+    spark: SparkSession, root: str, windows_per_commit: int = HARD_WINDOWS_PER_COMMIT
 ) -> DataFrame:
     """Backfill every hourly window since the hard-delete sync started into its replica."""
     apply_conf(spark)
@@ -183,7 +200,7 @@ def catch_up_hard_delete(
 
 
 def catch_up_change_log_soft(
-    spark: SparkSession, root: str, windows_per_commit: int = WINDOWS_PER_COMMIT
+    spark: SparkSession, root: str, windows_per_commit: int = SOFT_WINDOWS_PER_COMMIT
 ) -> DataFrame:
     """Backfill the soft-delete replica from the change log, hour by hour."""
     apply_conf(spark)
@@ -195,7 +212,7 @@ def catch_up_change_log_soft(
 
 
 def catch_up_change_log_hard(
-    spark: SparkSession, root: str, windows_per_commit: int = WINDOWS_PER_COMMIT
+    spark: SparkSession, root: str, windows_per_commit: int = HARD_WINDOWS_PER_COMMIT
 ) -> DataFrame:
     """Backfill the hard-delete replica from the change log: upserts, then deletes, per window."""
     apply_conf(spark)

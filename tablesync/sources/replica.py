@@ -142,13 +142,15 @@ class ReplicaStore:
         base = self.manifest()
         out = f"{self.root}/data/w-{uuid.uuid4().hex}"
         cols = [f.name for f in self.schema.fields]
-        n = partitions or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        laid_out = (
-            rows.select(*cols)
-            .withColumn(DAY_COLUMN, F.to_date(F.col(self.scope_col)))
-            .repartitionByRange(n, F.col(DAY_COLUMN).asc_nulls_first(), *CLUSTER_COLUMNS, "id")
-            .sortWithinPartitions(DAY_COLUMN, *CLUSTER_COLUMNS)
-        )
+        dated = rows.select(*cols).withColumn(DAY_COLUMN, F.to_date(F.col(self.scope_col)))
+        if partitions:
+            # Compaction: a fixed number of balanced, sorted files.
+            spread = dated.repartitionByRange(partitions, F.col(DAY_COLUMN).asc_nulls_first(), *CLUSTER_COLUMNS, "id")
+        else:
+            # Rows of a day go to one task unless the day is large; adaptive
+            # execution then splits it (and merges small days), with no sampling pass.
+            spread = dated.hint("rebalance", DAY_COLUMN)
+        laid_out = spread.sortWithinPartitions(DAY_COLUMN, *CLUSTER_COLUMNS)
         laid_out.write.mode("errorifexists").partitionBy(DAY_COLUMN).parquet(out)
         written = {}
         for name in fs.list_names(self.spark, out):
