@@ -17,8 +17,9 @@ from tablesync.operators.dedup import dedupe_by_seq
 from tablesync.session import apply_conf
 from tablesync.sources.tables import read_table
 
-# Relative standard deviation asked of the distinct-count sketches (HyperLogLog++).
-SKETCH_RSD = 0.01
+# log2 of the register count of the distinct-count sketches (DataSketches HLL,
+# about 1.6% relative error; small groups stay exact in the sketch's list mode).
+SKETCH_LG_K = 12
 # Rank accuracy asked of the quantile sketch (relative rank error 1/accuracy).
 QUANTILE_ACCURACY = 100_000
 
@@ -163,16 +164,16 @@ def top_customers_by_changes(spark: SparkSession, root: str, k: int = 10) -> Dat
 
 
 def approx_distinct_customers_per_day(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated distinct customers with changes per day (HyperLogLog++)."""
+    """Estimated distinct customers with changes per day (mergeable HLL sketches)."""
     return _log(spark, root).groupBy(F.to_date("op_ts").alias("day")).agg(
-        F.approx_count_distinct("customer_id", SKETCH_RSD).cast("double").alias("customers")
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", SKETCH_LG_K)).cast("double").alias("customers")
     )
 
 
 def approx_changed_ids_per_window(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated distinct ids changed per hourly window (HyperLogLog++)."""
+    """Estimated distinct ids changed per hourly window (mergeable HLL sketches)."""
     log = _log(spark, root).select("id", F.explode(window_starts("op_ts")).alias("start_date"))
-    return log.groupBy("start_date").agg(F.approx_count_distinct("id", SKETCH_RSD).cast("double").alias("ids"))
+    return log.groupBy("start_date").agg(F.hll_sketch_estimate(F.hll_sketch_agg("id", SKETCH_LG_K)).cast("double").alias("ids"))
 
 
 def approx_capture_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
