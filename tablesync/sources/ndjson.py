@@ -81,23 +81,25 @@ def validate_lines(lines: DataFrame, schema: T.StructType, body: str = "body") -
 
     ``_reason`` is ``not_json`` when the body is not one complete JSON object,
     ``bad_type`` when a field has the wrong type, and NULL for a valid line.
+    The body is parsed once per line: the parsed value is bound to a lambda
+    variable, so predicates the optimizer pushes below this projection do not
+    repeat the parse for every field check.
     """
-    v = F.try_parse_json(F.col(body))
-    is_object = v.isNotNull() & F.ltrim(F.col(body)).startswith("{")
-    parsed = lines.withColumn("_v", v).withColumn("_obj", is_object)
-    checks = []
-    values = []
-    for f in schema.fields:
-        ok, value = _field(F.col("_v"), f)
-        checks.append(ok)
-        values.append(F.when(F.col("_obj"), value).alias(f.name))
-    all_ok = F.lit(True)
-    for c in checks:
-        all_ok = all_ok & c
-    reason = F.when(~F.col("_obj"), F.lit("not_json")).when(~all_ok, F.lit("bad_type"))
-    return parsed.select(*lines.columns, *values, reason.alias("_reason")).withColumn(
-        "_valid", F.col("_reason").isNull()
-    )
+
+    def check(v: Column) -> Column:
+        is_object = v.isNotNull() & F.ltrim(F.col(body)).startswith("{")
+        all_ok = F.lit(True)
+        values = []
+        for f in schema.fields:
+            ok, value = _field(v, f)
+            all_ok = all_ok & ok
+            values.append(F.when(is_object, value).alias(f.name))
+        reason = F.when(~is_object, F.lit("not_json")).when(~all_ok, F.lit("bad_type"))
+        return F.struct(reason.alias("_reason"), *values)
+
+    parsed = lines.withColumn("_chk", F.transform(F.array(F.try_parse_json(F.col(body))), check)[0])
+    return parsed.select(*lines.columns, *[F.col(f"_chk.{f.name}").alias(f.name) for f in schema.fields],
+                         F.col("_chk._reason").alias("_reason")).withColumn("_valid", F.col("_reason").isNull())
 
 
 def validate_change_files(change_files: DataFrame) -> DataFrame:

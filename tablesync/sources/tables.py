@@ -14,3 +14,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     pushdown to the Parquet scan.
     """
     return spark.read.schema(TABLES[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread rows over every core before CPU-heavy per-row work.
+
+    A small input stored as one Parquet row group scans as a single task;
+    round-robin repartitioning then lets per-line parsing use the whole
+    cluster. Inputs that already have at least as many partitions as the
+    default parallelism (any large table) are left as they are, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

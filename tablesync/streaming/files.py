@@ -18,7 +18,7 @@ from tablesync.operators.merge import merge_delete, merge_upsert
 from tablesync.schema import CHANGE_FILES, TXN, TXN_HD
 from tablesync.session import apply_conf, run_dir
 from tablesync.sources import ndjson
-from tablesync.sources.tables import read_table
+from tablesync.sources.tables import read_table, spread_for_cpu
 from tablesync.streaming.state import DeltaLog, stream_paths
 
 ROW_FIELDS = [T.StructField(f.name, f.dataType) for f in TXN.fields]
@@ -63,6 +63,7 @@ def run_files_stream(
     stream = spark.readStream.schema(CHANGE_FILES).parquet(*stream_paths(source_path))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = spread_for_cpu(batch)
         parts = {
             "newest": newest_rows_delta(ndjson.staged_rows(batch, feeds)),
             "errors": ndjson.line_errors(batch),
