@@ -33,7 +33,7 @@ class Pieces(NamedTuple):
     codes: np.ndarray
     words: pa.Array
     row_ends: np.ndarray
-    byte_lengths: np.ndarray
+    char_lengths: np.ndarray
 
 
 @cache
@@ -84,10 +84,10 @@ def split(texts: pa.Array, cut: str) -> Pieces:
         data = source[np.repeat(keep, at[edges[1:]] - at[edges[:-1]])].tobytes()
         offsets = np.concatenate([[0], np.cumsum(lengths)])
     else:
-        lengths, data, offsets = at[ends] - at[begins], joined, at[edges]
+        data, offsets = joined, at[edges]
     pieces = pa.StringArray.from_buffers(len(begins), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data))
     coded = pieces.dictionary_encode()
-    return Pieces(coded.indices.to_numpy(), coded.dictionary, np.searchsorted(begins, row_chars), lengths)
+    return Pieces(coded.indices.to_numpy(), coded.dictionary, np.searchsorted(begins, row_chars), ends - begins)
 
 
 def _contractions(points: np.ndarray, kind: np.ndarray, starts: np.ndarray, run_starts: np.ndarray, first: np.ndarray) -> None:
