@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 
 SLICE_BYTES = 8 << 20
 
@@ -33,3 +34,17 @@ def ragged_take(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
     ends = np.cumsum(lengths)
     total = int(ends[-1]) if len(ends) else 0
     return values[np.arange(total) + np.repeat(starts - (ends - lengths), lengths)]
+
+
+def squeeze(values: np.ndarray) -> bytes:
+    """An array as compressed bytes. Numbers are stored by differences, and their bytes by significance."""
+    if values.dtype.kind in "iu":
+        values = np.diff(values, prepend=values.dtype.type(0))
+    return zstandard.compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes(), 1)
+
+
+def expand(data: bytes, kind: type) -> np.ndarray:
+    """The array of type ``kind`` that was squeezed."""
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    values = np.ascontiguousarray(planes.T).view(kind).ravel()
+    return np.cumsum(values, dtype=kind) if values.dtype.kind in "iu" else values

@@ -21,10 +21,9 @@ from tablesync.llm import batches, restaurants
 from tablesync.llm.store import read, saved
 
 END = b"\n"  # no word holds white space
-START_CONTEXT = 1 << 16
-CONTEXTS = START_CONTEXT + 1
+CONTEXTS = 1 << 16
 HOME_DOCUMENTS = 8192
-_PARTS = {"words": np.uint64, "pair_words": np.uint32, "pair_contexts": np.uint32, "pair_counts": np.uint32}
+_PARTS = {"words": np.uint64, "word_pairs": np.uint16, "pair_contexts": np.uint16, "pair_counts": np.uint32}
 _DOC_PARTS = {"doc_ids": np.int64, "lengths": np.int64, "places": np.uint32}
 
 
@@ -82,22 +81,22 @@ def _slices(parts: Iterator[pa.RecordBatch], homes: int) -> Iterator[pa.RecordBa
         order = np.lexsort((hashes, home))
         place = np.empty(len(order), np.int64)
         place[order] = np.arange(len(order))
-        context = np.concatenate([[START_CONTEXT], endings[codes[:-1]]])
-        context[np.cumsum(lengths)[:-1]] = START_CONTEXT
+        context = np.concatenate([[END[-1]], endings[codes[:-1]]])  # the end of a text comes before the next one
         pairs, places = np.unique(place[codes] * CONTEXTS + context, return_inverse=True)
         learned = np.repeat(batch.column("learns").to_numpy(zero_copy_only=False).astype(float), lengths)
         counts = np.bincount(places, learned, len(pairs)).astype(np.uint32)
-        pair_words, pair_contexts = pairs // CONTEXTS, pairs % CONTEXTS
+        word_pairs = np.bincount(pairs // CONTEXTS, minlength=len(words)) - 1  # one context at least, 65,536 at most
         word_edges = np.searchsorted(home[order], np.arange(homes + 1))
-        pair_edges = np.searchsorted(pair_words, word_edges)
+        pair_edges = np.searchsorted(pairs // CONTEXTS, word_edges)
         sent = [
-            (hashes[order][a:b], pair_words[c:d] - a, pair_contexts[c:d], counts[c:d])
+            (hashes[order][a:b], word_pairs[a:b], pairs[c:d] % CONTEXTS, counts[c:d])
             for a, b, c, d in zip(word_edges, word_edges[1:], pair_edges, pair_edges[1:])
         ]
-        binary = [[np.ascontiguousarray(x, kind).tobytes() for x in column] + [None] for kind, column in zip(_PARTS.values(), zip(*sent))]
+        binary = [[batches.squeeze(x.astype(kind)) for x in column] + [None] for kind, column in zip(_PARTS.values(), zip(*sent))]
         learns = np.where(batch.column("learns").to_numpy(zero_copy_only=False).astype(bool), lengths, -lengths)  # the sign tells
-        own = [batch.column("doc_id").to_numpy(zero_copy_only=False), learns, places]
-        texts = [[None] * homes + [np.ascontiguousarray(x, kind).tobytes()] for kind, x in zip(_DOC_PARTS.values(), own)]
+        places = places[np.lexsort((places, np.repeat(np.arange(len(lengths)), lengths)))]  # sums need no order
+        own = [batch.column("doc_id").fill_null(0).to_numpy(), learns, places]
+        texts = [[None] * homes + [batches.squeeze(x.astype(kind))] for kind, x in zip(_DOC_PARTS.values(), own)]
         yield pa.RecordBatch.from_arrays(
             [pa.array([number] * (homes + 1), pa.int64()), pa.array([*range(homes), -1], pa.int32())]
             + [pa.array(column, pa.binary()) for column in binary + texts],
@@ -108,13 +107,12 @@ def _slices(parts: Iterator[pa.RecordBatch], homes: int) -> Iterator[pa.RecordBa
 
 def _gathered(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, int]:
     """All distinct pairs of a home with their counts, the place of each row's pairs in them, and the number of words."""
-    rows = [[np.frombuffer(x, kind) for x in table[name].to_pylist()] for name, kind in _PARTS.items()]
+    rows = [[batches.expand(x, kind) for x in table[name].to_pylist()] for name, kind in _PARTS.items()]
     words, of_word = np.unique(np.concatenate(rows[0]), return_inverse=True)
-    shifts = np.repeat(np.cumsum([0, *map(len, rows[0])])[:-1], list(map(len, rows[1])))
-    word = of_word[np.concatenate(rows[1]) + shifts]
+    word = np.repeat(of_word, np.concatenate(rows[1]).astype(np.int64) + 1)
     pairs, places = np.unique(word * CONTEXTS + np.concatenate(rows[2]), return_inverse=True)
     counts = np.bincount(places, np.concatenate(rows[3]), len(pairs)).astype(np.int64)
-    return pairs // CONTEXTS, pairs % CONTEXTS, counts, places, np.array(list(map(len, rows[1]))), len(words)
+    return pairs // CONTEXTS, pairs % CONTEXTS, counts, places, np.array(list(map(len, rows[2]))), len(words)
 
 
 def _totals(table: pa.Table, homes: int) -> pa.Table:
@@ -171,19 +169,19 @@ def _probabilities(table: pa.Table, level: restaurants.Level, root: restaurants.
     home = table["home"][0].as_py()
     _, chances = restaurants.sample(counts, word, context, n_words, level, root, home)
     edges = np.cumsum(sizes)[:-1]
-    logs = np.split(np.log10(chances)[places], edges)
-    known = np.split(np.bincount(word, counts, n_words).astype(np.int64)[word][places], edges)
+    logs = np.split(np.log10(chances).astype(np.float32)[places], edges)
+    known = np.split(np.bincount(word, counts, n_words).astype(np.int64)[word][places], edges)  # equal for a word's pairs
     return pa.table(
-        [table["slice"], pa.array([home] * len(sizes), pa.int32()), pa.array([x.tobytes() for x in logs], pa.binary()), pa.array([x.tobytes() for x in known], pa.binary())],
+        [table["slice"], pa.array([home] * len(sizes), pa.int32()), pa.array(list(map(batches.squeeze, logs)), pa.binary()), pa.array(list(map(batches.squeeze, known)), pa.binary())],
         ["slice", "home", "chances", "counts"],
     )
 
 
 def _sums(table: pa.Table, n_tokens: int, n_words: int) -> pa.Table:
     rows = sorted(table.to_pylist(), key=lambda row: row["home"])
-    ids, lengths, places = (np.frombuffer(rows[0][name], kind) for name, kind in _DOC_PARTS.items())
-    logs = np.concatenate([np.frombuffer(row["chances"]) for row in rows[1:]])[places]
-    counts = np.concatenate([np.frombuffer(row["counts"], np.int64) for row in rows[1:]])[places]
+    ids, lengths, places = (batches.expand(rows[0][name], kind) for name, kind in _DOC_PARTS.items())
+    logs = np.concatenate([batches.expand(row["chances"], np.float32) for row in rows[1:]]).astype(float)[places]
+    counts = np.concatenate([batches.expand(row["counts"], np.int64) for row in rows[1:]])[places]
     starts = np.cumsum(np.abs(lengths)) - np.abs(lengths)
     base = np.log10((counts + 1) / (n_tokens + n_words + 1))
     columns = [ids, lengths > 0, np.abs(lengths), np.add.reduceat((counts > 0).astype(np.int64), starts), np.add.reduceat(base, starts), np.add.reduceat(logs, starts)]
