@@ -159,6 +159,6 @@ def merge_outcome(
         F.count(F.lit(1)).alias("batch_rows"),
         F.coalesce(F.sum("upd"), F.lit(0)).cast("long").alias("updated_rows"),
         F.coalesce(F.sum("kept"), F.lit(0)).cast("long").alias("kept_rows"),
-        F.sum(F.col("any_in").isNull().cast("long")).cast("long").alias("inserted_new"),
-        F.sum((F.col("any_in") == 0).cast("long")).cast("long").alias("inserted_duplicates"),
+        F.count_if(F.col("any_in").isNull()).alias("inserted_new"),
+        F.count_if(F.col("any_in") == 0).alias("inserted_duplicates"),
     )

@@ -18,10 +18,12 @@ row enters only the window(s) of its current ``updated_at``.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablesync.functions.windows import window_starts
 from tablesync.operators.audit import change_versions, deletion_tombstones
@@ -72,7 +74,8 @@ def _materialise(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` partitioned by the day of ``window_start`` and read it back."""
     day = F.to_date("window_start").alias("window_day")
     df.withColumn("window_day", day).write.mode("errorifexists").partitionBy("window_day").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    schema = T.StructType([*df.schema.fields, T.StructField("window_day", T.DateType())])
+    return df.sparkSession.read.schema(schema).parquet(path)  # there may be no rows, and so no files
 
 
 def _chunks(windows: list[dt.datetime], size: int) -> list[list[dt.datetime]]:
@@ -180,7 +183,7 @@ def catch_up_soft_delete(
     """Backfill every hourly window of the span into the soft-delete replica."""
     apply_conf(spark)
     first, last = SPAN
-    store = replica_store(spark, read_table(spark, root, "txn_replica"), TXN)
+    store = replica_store(spark, root, "txn_replica", TXN)
     entries = snapshot_entries(read_table(spark, root, "txn_snapshot"), first, last, TXN.fieldNames())
     catch_up(store, entries, first, last, windows_per_commit=windows_per_commit)
     return store.read()
@@ -192,7 +195,7 @@ def catch_up_hard_delete(
     """Backfill every hourly window since the hard-delete sync started into its replica."""
     apply_conf(spark)
     first, last = HARD_DELETE_START, SPAN[1]
-    store = replica_store(spark, read_table(spark, root, "txn_replica_hd"), TXN_HD)
+    store = replica_store(spark, root, "txn_replica_hd", TXN_HD)
     entries = snapshot_entries(read_table(spark, root, "txn_snapshot"), first, last, TXN_HD.fieldNames())
     tombs = tombstone_windows(read_table(spark, root, "txn_archive"), first, last)
     catch_up(store, entries, first, last, tombstones=tombs, windows_per_commit=windows_per_commit)
@@ -200,37 +203,41 @@ def catch_up_hard_delete(
 
 
 def catch_up_change_log_soft(
-    spark: SparkSession, root: str, windows_per_commit: int = SOFT_WINDOWS_PER_COMMIT
+    spark: SparkSession, root: str, windows_per_commit: int = SOFT_WINDOWS_PER_COMMIT, store_path: str | None = None
 ) -> DataFrame:
-    """Backfill the soft-delete replica from the change log, hour by hour."""
+    """Backfill the soft-delete replica from the change log, hour by hour.
+
+    With a ``store_path``, a restart goes on with the first window that the store has not recorded.
+    """
     apply_conf(spark)
     first, last = SPAN
-    store = replica_store(spark, read_table(spark, root, "txn_replica"), TXN)
+    store = replica_store(spark, root, "txn_replica", TXN, store_path)
     entries = change_log_entries(read_table(spark, root, "txn_changes"), first, last, TXN.fieldNames())
     catch_up(store, entries, first, last, windows_per_commit=windows_per_commit)
     return store.read()
 
 
 def catch_up_change_log_hard(
-    spark: SparkSession, root: str, windows_per_commit: int = HARD_WINDOWS_PER_COMMIT
+    spark: SparkSession, root: str, windows_per_commit: int = HARD_WINDOWS_PER_COMMIT, store_path: str | None = None
 ) -> DataFrame:
-    """Backfill the hard-delete replica from the change log: upserts, then deletes, per window."""
+    """Backfill the hard-delete replica from the change log: upserts, then deletes, per window.
+
+    With a ``store_path``, a restart goes on with the first window that the store has not recorded.
+    """
     apply_conf(spark)
     first, last = SPAN
     changes = read_table(spark, root, "txn_changes")
-    store = replica_store(spark, read_table(spark, root, "txn_replica_hd"), TXN_HD)
+    store = replica_store(spark, root, "txn_replica_hd", TXN_HD, store_path)
     entries = change_log_entries(changes, first, last, TXN_HD.fieldNames())
     tombs = tombstone_windows(deletion_tombstones(changes), first, last)
     catch_up(store, entries, first, last, tombstones=tombs, windows_per_commit=windows_per_commit)
     return store.read()
 
 
-def resumable_store(spark: SparkSession, name: str, root: str, schema) -> ReplicaStore:
-    """The replica of a restartable job: a fixed place per job and input folder."""
-    import hashlib
-
+def resumable_path(spark: SparkSession, name: str, root: str) -> str:
+    """The replica's place for a restartable job: one per job and input folder."""
     digest = hashlib.sha1(root.encode("utf-8")).hexdigest()[:16]
-    return ReplicaStore(spark, f"{checkpoint_dir(spark)}/tablesync/{name}-{digest}", schema)
+    return f"{checkpoint_dir(spark)}/tablesync/{name}-{digest}"
 
 
 def resume_catch_up_soft_delete(
@@ -243,19 +250,13 @@ def resume_catch_up_soft_delete(
     """A soft-delete backfill that can be stopped and restarted at any point.
 
     The replica lives at ``store_path`` (or a fixed place per input folder).
-    The first start loads the input replica in one commit; every later commit
+    The first start takes over the input replica in one commit; every later commit
     applies a group of windows and records it, so a restart continues with the
     first window not recorded and ends exactly as an uninterrupted run.
     """
     apply_conf(spark)
     first, last = SPAN
-    store = (
-        ReplicaStore(spark, store_path, TXN) if store_path else resumable_store(spark, "resume-catch-up", root, TXN)
-    )
-    store.create()
-    m = store.manifest()
-    if not m.progress.get("loaded"):
-        store.write(read_table(spark, root, "txn_replica"), replace=list(m.days), progress={"loaded": True})
+    store = replica_store(spark, root, "txn_replica", TXN, store_path or resumable_path(spark, "resume-catch-up", root))
     entries = snapshot_entries(read_table(spark, root, "txn_snapshot"), first, last, TXN.fieldNames())
     catch_up(store, entries, first, last, windows_per_commit=windows_per_commit, stop_after=stop_after)
     return store.read()
@@ -271,7 +272,7 @@ def change_log_sync_soft(
     apply_conf(spark)
     versions = change_versions(read_table(spark, root, "txn_changes"))
     batch = latest_per_key(filter_window(versions, "updated_at", start, end), "id", ["updated_at", "seq"])
-    store = replica_store(spark, read_table(spark, root, "txn_replica"), TXN)
+    store = replica_store(spark, root, "txn_replica", TXN)
     apply_window(store, batch.drop("seq"), start, end, LOOKBACK)
     return store.read()
 
@@ -288,6 +289,6 @@ def change_log_sync_hard(
     versions = change_versions(changes)
     batch = latest_per_key(filter_window(versions, "updated_at", start, end), "id", ["updated_at", "seq"])
     tombs = filter_window(deletion_tombstones(changes), "deleted_at", start, end)
-    store = replica_store(spark, read_table(spark, root, "txn_replica_hd"), TXN_HD)
+    store = replica_store(spark, root, "txn_replica_hd", TXN_HD)
     apply_window(store, batch.drop("seq", "deleted_at"), start, end, LOOKBACK, tombstones=tombs)
     return store.read()

@@ -19,7 +19,7 @@ from tablesync.sources.tables import read_table
 
 # log2 of the register count of the distinct-count sketches (DataSketches HLL,
 # about 1.6% relative error; small groups stay exact in the sketch's list mode).
-SKETCH_LG_K = 12
+SKETCH_LG_K = 14
 # Rank accuracy asked of the quantile sketch (relative rank error 1/accuracy).
 QUANTILE_ACCURACY = 100_000
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from tablesync.operators.filters import lookback_scope, filter_window
 from tablesync.operators.merge import LOOKBACK, merge_delete, merge_outcome, merge_upsert
 from tablesync.plans.sync import DEFAULT_HOUR, HOUR, replica_store
 from tablesync.schema import TXN, TXN_COLUMNS, TXN_HD_COLUMNS
-from tablesync.session import apply_conf
+from tablesync.session import apply_conf, run_dir
+from tablesync.sources.replica import ReplicaStore
 from tablesync.sources.tables import read_table
 
 
@@ -81,14 +83,14 @@ def live_replica_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def dedupe_replica(spark: SparkSession, root: str) -> DataFrame:
     """Repair the replica to its newest row per id, rewriting only days that lose rows."""
-    rep = _table(spark, root, "txn_replica")
-    store = replica_store(spark, rep, TXN)
+    apply_conf(spark)
+    store = replica_store(spark, root, "txn_replica", TXN)
     current = store.read()
     keep = newest_rows(current).unionByName(current.where(F.col("id").isNull()))
     day = F.to_date("created_at").alias("_day")
     before = current.groupBy(day).count().withColumnRenamed("count", "_before")
     after = keep.groupBy(day).count().withColumnRenamed("count", "_after")
-    lost = before.join(after, "_day", "left").where(F.coalesce("_after", F.lit(0)) < F.col("_before"))
+    lost = before.join(after.withColumnRenamed("_day", "_kept_day"), F.col("_day").eqNullSafe(F.col("_kept_day")), "left").where(F.coalesce("_after", F.lit(0)) < F.col("_before"))
     days = [None if r["_day"] is None else r["_day"].isoformat() for r in lost.select("_day").collect()]
     if days:
         rewritten = keep.where(F.to_date("created_at").isin([d for d in days if d is not None]) | (
@@ -221,20 +223,96 @@ def scan_replica(
     """Replica rows with ``lo <= created_at <= hi``, reading only the days touched."""
     if lo is None or hi is None:
         raise ValueError("scan_replica needs both bounds")
-    store = replica_store(spark, _table(spark, root, "txn_replica"), TXN)
+    apply_conf(spark)
+    store = replica_store(spark, root, "txn_replica", TXN)
     return store.scan(lo, hi)
 
 
 def bootstrap_replica(spark: SparkSession, root: str) -> DataFrame:
     """First full load of an empty replica from the operational table."""
-    store = replica_store(spark, None, TXN)
+    store = ReplicaStore(spark, run_dir(spark, "replica"), TXN)
     store.bootstrap(_table(spark, root, "txn_snapshot"))
     return store.read()
 
 
-def compact_replica(spark: SparkSession, root: str, files_per_day: int = 1) -> DataFrame:
+def compact_replica(spark: SparkSession, root: str) -> DataFrame:
     """Rewrite every day of the replica into few sorted files; rows stay as they are."""
-    store = replica_store(spark, _table(spark, root, "txn_replica"), TXN)
-    days = max(1, len(store.days()))
-    store.compact(partitions=days * files_per_day)
+    apply_conf(spark)
+    store = replica_store(spark, root, "txn_replica", TXN)
+    store.compact()
+    return store.read()
+
+
+DEFAULT_RETENTION = dt.datetime(2024, 11, 1)
+
+
+def purge_soft_deleted(
+    spark: SparkSession, root: str, cutoff: dt.datetime = DEFAULT_RETENTION, store_path: str | None = None
+) -> DataFrame:
+    """Move transactions whose latest soft-delete marker is before ``cutoff`` to an archive.
+
+    All rows of such an id go, whatever their own marker; a row without an id goes by its
+    own. Removed rows are first written to a folder of their own. The commit that replaces
+    their days also lists that folder in the progress record, under ``archives``, so an
+    interrupted run leaves the replica whole and its unlisted folder is no part of the archive.
+    """
+    apply_conf(spark)
+    store = replica_store(spark, root, "txn_replica", TXN, store_path)
+    current, limit = store.read(), F.lit(cutoff).cast("timestamp_ntz")
+    expired = current.where("id is not null").groupBy(F.col("id").alias("_expired_id")).agg(F.max("deleted_at").alias("_last"))
+    expired = expired.where(F.col("_last") < limit)
+    marked = current.join(expired, F.col("id") == F.col("_expired_id"), "left")
+    gone = F.col("_expired_id").isNotNull() | F.coalesce(F.col("id").isNull() & (F.col("deleted_at") < limit), F.lit(False))
+    archive = f"{store.root}/archive/{uuid.uuid4().hex}"
+    marked.where(gone).select(*TXN_COLUMNS).write.parquet(archive)
+    removed = spark.read.schema(TXN).parquet(archive)
+    days = [row["day"] for row in removed.select(F.to_date("created_at").cast("string").alias("day")).distinct().collect()]
+    if days:
+        rest = store.read(days).join(expired, F.col("id") == F.col("_expired_id"), "left").where(~gone).select(*TXN_COLUMNS)
+        store.write(rest, replace=days, progress={"archives": [*store.manifest().progress.get("archives", []), archive]})
     return store.read()
+
+
+def replica_change_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per transaction of the change log, how many changes its replica copy is behind, and since when."""
+    copies = (
+        _table(spark, root, "txn_replica")
+        .where("id is not null")
+        .groupBy("id")
+        .agg(F.count("*").alias("replica_rows"), F.max("updated_at").alias("replica_updated_at"))
+    )
+    changes = read_table(spark, root, "txn_changes").select("seq", "op", "op_ts", "id").dropDuplicates(["id", "seq"])
+    missed = (F.col("op") != "D") & (F.col("replica_updated_at").isNull() | (F.col("op_ts") > F.col("replica_updated_at")))
+    return (
+        changes.join(copies, "id", "left")
+        .groupBy("id")
+        .agg(
+            F.coalesce(F.first("replica_rows"), F.lit(0)).cast("long").alias("replica_rows"),
+            F.first("replica_updated_at").alias("replica_updated_at"),
+            F.count_if(missed).alias("changes_behind"),
+            F.min(F.when(missed, F.col("op_ts"))).alias("behind_since"),
+            (F.max_by("op", F.struct("op_ts", "seq")) == "D").alias("source_deleted"),
+        )
+    )
+
+
+def store_flows_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per creation day and point of sale, the transactions that left and reached it, and how many are done."""
+    order = ["updated_at", "created_at", "deleted_at", "last_status", "pos_origin", "pos_destination"]
+    newest = _table(spark, root, "txn_replica").where("id is not null").groupBy("id").agg(F.max(F.struct(*order)).alias("row"))
+    ends = F.array(
+        F.struct(F.col("row.pos_origin").alias("store"), F.lit(True).alias("out")),
+        F.struct(F.col("row.pos_destination").alias("store"), F.lit(False).alias("out")),
+    )
+    done = F.coalesce(F.col("row.last_status") == "DONE", F.lit(False)).alias("done")
+    rows = newest.select(F.to_date("row.created_at").alias("day"), done, F.explode(ends).alias("end")).select("day", "done", "end.*")
+    return (
+        rows.where("store is not null")
+        .groupBy("day", "store")
+        .agg(
+            F.count_if("out").alias("outgoing"),
+            F.count_if(~F.col("out")).alias("incoming"),
+            F.count_if(F.col("out") & F.col("done")).alias("outgoing_done"),
+            F.count_if(~F.col("out") & F.col("done")).alias("incoming_done"),
+        )
+    )

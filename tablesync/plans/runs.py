@@ -106,3 +106,18 @@ def run_coverage_by_day(spark: SparkSession, root: str, offset_hours: int = 7) -
             F.coalesce("manual_runs", F.lit(0)).cast("long").alias("manual_runs"),
         )
     )
+
+
+def sync_run_lag(spark: SparkSession, root: str, offset_hours: int = 7) -> DataFrame:
+    """Per sync and day, how long after their end the scheduled windows first succeeded."""
+    start = floor_hour(F.col("logical_date") + hours(offset_hours))
+    runs = _runs(spark, root).where(F.col("run_type") == SCHEDULED).select("run_id", "sync", start.alias("start"))
+    tries = read_table(spark, root, "sync_attempts").where(F.col("state") == SUCCESS).groupBy("run_id").agg(F.min("finished_at").alias("done"))
+    windows = runs.join(tries, "run_id", "left").groupBy("sync", "start").agg(F.min("done").alias("done"))
+    seconds = F.timestamp_diff("MICROSECOND", F.col("start") + hours(1), F.col("done")) / 1e6
+    return windows.groupBy("sync", F.to_date("start").alias("day")).agg(
+        F.count("*").alias("windows"),
+        F.count("done").alias("succeeded"),
+        F.avg(seconds).alias("avg_lag_seconds"),
+        F.max(seconds).alias("max_lag_seconds"),
+    )

@@ -56,7 +56,7 @@ def touched_days(
     else:
         scope_days = store.days_between(start - lookback, end)
     scoped = store.read(scope_days).select(key, version, tomb_key, "created_at").where(
-        F.col(key).isNotNull() & lookback_scope("created_at", start, end, lookback)
+        lookback_scope("created_at", start, end, lookback)
     )
     day = F.to_date("created_at").alias("_day")
     b = batch.select(F.col(key).alias("_bk"), F.col(version).alias("_bv"))
@@ -104,12 +104,16 @@ def apply_window(
     return True
 
 
-def replica_store(spark: SparkSession, rows: DataFrame | None, schema, purpose: str = "replica") -> ReplicaStore:
-    """A new replica store in this run's work folder, loaded with ``rows``."""
-    store = ReplicaStore(spark, run_dir(spark, purpose), schema)
+def replica_store(spark: SparkSession, root: str, table: str, schema, path: str | None = None) -> ReplicaStore:
+    """A replica store that starts as ``{root}/{table}.parquet``, which is not copied.
+
+    The store lies at ``path``, and goes on from what it holds if it exists; without a
+    path it is new, in this run's work folder.
+    """
+    store = ReplicaStore(spark, path or run_dir(spark, "replica"), schema)
     store.create()
-    if rows is not None:
-        store.bootstrap(rows)
+    if not store.manifest().progress.get("loaded"):
+        store.adopt(f"{root.rstrip('/')}/{table}.parquet", progress={"loaded": True})
     return store
 
 
@@ -196,7 +200,7 @@ DEFAULT_RANGE = ("2024-11-18", "2024-11-21")
 def sync_soft_delete_hour(spark: SparkSession, root: str, start: dt.datetime = DEFAULT_HOUR) -> DataFrame:
     """Scheduled soft-delete sync of the hour starting at ``start``; returns the replica."""
     apply_conf(spark)
-    store = replica_store(spark, read_table(spark, root, "txn_replica"), TXN)
+    store = replica_store(spark, root, "txn_replica", TXN)
     source = read_table(spark, root, "txn_snapshot")
     sync_soft_delete(spark, source, store, start, start + HOUR, _window_labels(start))
     return store.read()
@@ -205,7 +209,7 @@ def sync_soft_delete_hour(spark: SparkSession, root: str, start: dt.datetime = D
 def sync_hard_delete_hour(spark: SparkSession, root: str, start: dt.datetime = DEFAULT_HOUR) -> DataFrame:
     """Scheduled hard-delete sync of the hour starting at ``start``; returns the replica."""
     apply_conf(spark)
-    store = replica_store(spark, read_table(spark, root, "txn_replica_hd"), TXN_HD)
+    store = replica_store(spark, root, "txn_replica_hd", TXN_HD)
     source = read_table(spark, root, "txn_snapshot")
     archive = read_table(spark, root, "txn_archive")
     sync_hard_delete(spark, source, archive, store, start, start + HOUR, _window_labels(start))
@@ -226,7 +230,7 @@ def sync_soft_delete_range(
     """Manual soft-delete rerun over a typed date range; returns the replica."""
     apply_conf(spark)
     s, e, label = resolve_range(start, end)
-    store = replica_store(spark, read_table(spark, root, "txn_replica"), TXN)
+    store = replica_store(spark, root, "txn_replica", TXN)
     sync_soft_delete(spark, read_table(spark, root, "txn_snapshot"), store, s, e, (label, label))
     return store.read()
 
@@ -237,7 +241,7 @@ def sync_hard_delete_range(
     """Manual hard-delete rerun over a typed date range; returns the replica."""
     apply_conf(spark)
     s, e, label = resolve_range(start, end)
-    store = replica_store(spark, read_table(spark, root, "txn_replica_hd"), TXN_HD)
+    store = replica_store(spark, root, "txn_replica_hd", TXN_HD)
     source = read_table(spark, root, "txn_snapshot")
     archive = read_table(spark, root, "txn_archive")
     sync_hard_delete(spark, source, archive, store, s, e, (label, label))

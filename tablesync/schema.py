@@ -75,6 +75,16 @@ SYNC_RUNS = T.StructType(
     ]
 )
 
+SYNC_ATTEMPTS = T.StructType(
+    [
+        T.StructField("attempt_id", T.LongType(), True),
+        T.StructField("run_id", T.LongType(), True),
+        T.StructField("started_at", T.TimestampNTZType(), True),
+        T.StructField("finished_at", T.TimestampNTZType(), True),
+        T.StructField("state", T.StringType(), True),
+    ]
+)
+
 CHANGE_FILES = T.StructType(
     [
         T.StructField("file", T.StringType(), True),
@@ -92,4 +102,5 @@ TABLES = {
     "txn_replica_hd": TXN_HD,
     "change_files": CHANGE_FILES,
     "sync_runs": SYNC_RUNS,
+    "sync_attempts": SYNC_ATTEMPTS,
 }

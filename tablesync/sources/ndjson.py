@@ -25,6 +25,7 @@ from tablesync.sources import fs
 
 # Timestamp text accepted in change files.
 TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+_LINE_END = "end of line"
 # Timestamp format written to change files: always six fractional digits.
 TIMESTAMP_WRITE_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -86,8 +87,13 @@ def validate_lines(lines: DataFrame, schema: T.StructType, body: str = "body") -
     repeat the parse for every field check.
     """
 
-    def check(v: Column) -> Column:
-        is_object = v.isNotNull() & F.ltrim(F.col(body)).startswith("{")
+    # As the first of two elements, the object must end where the line does.
+    framed = F.concat(F.lit("["), F.col(body), F.lit(f',"{_LINE_END}"]'))
+
+    def check(both: Column) -> Column:
+        v = F.variant_get(both, "$[0]", "variant")
+        ended = F.schema_of_variant(F.variant_get(both, "$[1]", "variant")) == "STRING"
+        is_object = F.coalesce(ended, F.lit(False)) & F.col(body).rlike(r"^[ \t\r\n]*\{")
         all_ok = F.lit(True)
         values = []
         for f in schema.fields:
@@ -97,7 +103,7 @@ def validate_lines(lines: DataFrame, schema: T.StructType, body: str = "body") -
         reason = F.when(~is_object, F.lit("not_json")).when(~all_ok, F.lit("bad_type"))
         return F.struct(reason.alias("_reason"), *values)
 
-    parsed = lines.withColumn("_chk", F.transform(F.array(F.try_parse_json(F.col(body))), check)[0])
+    parsed = lines.withColumn("_chk", F.transform(F.array(F.try_parse_json(framed)), check)[0])
     return parsed.select(*lines.columns, *[F.col(f"_chk.{f.name}").alias(f.name) for f in schema.fields],
                          F.col("_chk._reason").alias("_reason")).withColumn("_valid", F.col("_reason").isNull())
 

@@ -10,6 +10,9 @@ files, and every write is published by committing a new manifest version:
   by ``customer_id, last_status`` within each day (the replica's clustering);
 * days listed in ``replace`` take the new files only (days left without rows
   disappear); other written days get the new files appended;
+* a store can adopt an existing table: its days then point at that table's own
+  files, read with a filter on ``created_at``, until a write replaces them. Taking
+  over a replica of any size therefore copies nothing;
 * the manifest version ``n + 1`` is created with an atomic rename, so readers
   and restarted jobs see either the old or the new state, never a mix. The
   manifest also carries a progress record, so a backfill's "window applied"
@@ -25,8 +28,9 @@ import datetime as dt
 import json
 import uuid
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,6 +39,7 @@ from tablesync.sources import fs
 NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 DAY_COLUMN = "created_date"
 CLUSTER_COLUMNS = ("customer_id", "last_status")
+ADOPTED = "adopted:"  # marks a folder that holds other days too
 
 
 @dataclass
@@ -102,10 +107,25 @@ class ReplicaStore:
         """Rows of the given days (all days when ``days`` is None)."""
         m = self.manifest()
         wanted = m.days if days is None else {d: m.days[d] for d in days if d in m.days}
-        paths = [p for ps in wanted.values() for p in ps]
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        own = [p for ps in wanted.values() for p in ps if not p.startswith(ADOPTED)]
+        adopted: dict[str, list[str | None]] = {}
+        for day, paths in wanted.items():
+            for path in paths:
+                if path.startswith(ADOPTED):
+                    adopted.setdefault(path.removeprefix(ADOPTED), []).append(day)
+        parts = [self.spark.read.schema(self.schema).parquet(*own)] if own else []
+        parts += [self.spark.read.schema(self.schema).parquet(p).where(self._on_days(d)) for p, d in adopted.items()]
+        return reduce(DataFrame.unionByName, parts) if parts else self.spark.createDataFrame([], self.schema)
+
+    def _on_days(self, days: list[str | None]) -> Column:
+        """Rows of the given days; the outer bounds are plain comparisons that reach the scan."""
+        c, dates = F.col(self.scope_col), sorted(d for d in days if d is not None)
+        wanted = c.isNull() if None in days else F.lit(False)
+        if dates:
+            first, after = dt.datetime.fromisoformat(dates[0]), dt.datetime.fromisoformat(dates[-1]) + dt.timedelta(days=1)
+            inside = (c >= F.lit(first).cast("timestamp_ntz")) & (c < F.lit(after).cast("timestamp_ntz"))
+            wanted = wanted | (inside & F.to_date(c).cast("string").isin(dates))
+        return wanted
 
     def days_between(self, lo: dt.datetime, hi: dt.datetime) -> list[str]:
         """Stored days that values in ``[lo, hi]`` can fall on."""
@@ -132,24 +152,20 @@ class ReplicaStore:
         rows: DataFrame,
         replace=(),
         progress: dict | None = None,
-        partitions: int | None = None,
     ) -> Manifest:
         """Write ``rows`` and publish them in one manifest commit.
 
         Days in ``replace`` are replaced by the written rows (and dropped when
-        none are written); rows of other days are appended to them.
+        none are written); rows of other days are appended to them. ``progress``
+        is added to the progress record.
         """
         base = self.manifest()
         out = f"{self.root}/data/w-{uuid.uuid4().hex}"
         cols = [f.name for f in self.schema.fields]
         dated = rows.select(*cols).withColumn(DAY_COLUMN, F.to_date(F.col(self.scope_col)))
-        if partitions:
-            # Compaction: a fixed number of balanced, sorted files.
-            spread = dated.repartitionByRange(partitions, F.col(DAY_COLUMN).asc_nulls_first(), *CLUSTER_COLUMNS, "id")
-        else:
-            # Rows of a day go to one task unless the day is large; adaptive
-            # execution then splits it (and merges small days), with no sampling pass.
-            spread = dated.hint("rebalance", DAY_COLUMN)
+        # Rows of a day go to one task unless the day is large; adaptive
+        # execution then splits it (and merges small days), with no sampling pass.
+        spread = dated.hint("rebalance", DAY_COLUMN)
         laid_out = spread.sortWithinPartitions(DAY_COLUMN, *CLUSTER_COLUMNS)
         laid_out.write.mode("errorifexists").partitionBy(DAY_COLUMN).parquet(out)
         written = {}
@@ -161,14 +177,29 @@ class ReplicaStore:
         days = {d: list(p) for d, p in base.days.items() if d not in replace}
         for day, path in written.items():
             days[day] = ([] if day in replace else days.get(day, [])) + [path]
-        new = Manifest(days=days, progress=dict(base.progress if progress is None else progress))
+        new = Manifest(days=days, progress=base.progress | (progress or {}))
         self._commit(base, new)
         return new
 
     def record_progress(self, progress: dict) -> None:
-        """Commit a new progress record without changing any rows."""
+        """Add to the progress record without changing any rows."""
         base = self.manifest()
-        self._commit(base, Manifest(days=dict(base.days), progress=progress))
+        self._commit(base, Manifest(days=dict(base.days), progress=base.progress | progress))
+
+    def adopt(self, path: str, progress: dict | None = None) -> Manifest:
+        """Take over the table at ``path`` without copying it; refuses if the replica holds rows.
+
+        Only ``created_at`` is read, to list the days. The table's files must stay as they are.
+        """
+        self.create()
+        base = self.manifest()
+        if base.days:
+            raise RuntimeError(f"replica {self.root} already holds rows; refusing to adopt {path}")
+        day = F.to_date(self.scope_col).cast("string").alias("day")
+        rows = self.spark.read.schema(self.schema).parquet(path).select(day).distinct().collect()
+        new = Manifest(days={row["day"]: [ADOPTED + path] for row in rows}, progress=base.progress | (progress or {}))
+        self._commit(base, new)
+        return new
 
     def bootstrap(self, rows: DataFrame) -> Manifest:
         """First full load; refuses to overwrite a replica that holds rows."""
@@ -178,7 +209,10 @@ class ReplicaStore:
             raise RuntimeError(f"replica {self.root} already holds rows; refusing to bootstrap over it")
         return self.write(rows)
 
-    def compact(self, partitions: int | None = None) -> Manifest:
-        """Rewrite every day into few files, sorted by customer and status."""
+    def compact(self) -> Manifest:
+        """Rewrite every day into few files, sorted by customer and status.
+
+        The number of tasks follows the volume of each day.
+        """
         m = self.manifest()
-        return self.write(self.read(), replace=list(m.days), partitions=partitions)
+        return self.write(self.read(), replace=list(m.days))
