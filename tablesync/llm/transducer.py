@@ -27,7 +27,8 @@ from tablesync.llm.store import read
 from tablesync.llm.word_tokens import tokenizer_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-CACHED_WORDS = 200_000
+CACHED_WORDS = 100_000
+SLICE_BYTES = 4 << 20
 
 
 def byte_symbols() -> list[str]:
@@ -57,7 +58,8 @@ class Tokenizer:
         self.lookahead = lookahead(merges)
         self.window = 2 * (self.lookahead + max(map(len, self.vocabulary), default=1))
         self._symbols = byte_symbols()
-        self._bytes = {symbol: byte for byte, symbol in enumerate(self._symbols)}
+        known = {symbol: byte for byte, symbol in enumerate(self._symbols)}
+        self.token_bytes = {i: bytes(known[c] for c in token) for i, token in self.tokens.items()} if self.joins_bytes else {}
         self._known: dict[str, list[int]] = {}
 
     def encode_word(self, word: str) -> list[int]:
@@ -81,27 +83,27 @@ class Tokenizer:
             if len(waiting) >= self.window:
                 stable = len(waiting) - self.lookahead
                 done = 0
-                for token, width in self._merged(waiting):
-                    if done + width > stable:
+                for token in self._merged(waiting):
+                    if done + len(token) > stable:
                         break
-                    done += width
+                    done += len(token)
                     yield token
                 del waiting[:done]
-        yield from (token for token, _ in self._merged(waiting))
-
-    def _merged(self, symbols: list[str]) -> list[tuple[str, int]]:
-        """Apply the merges by rank; each token comes with the number of symbols in it."""
-        parts, widths, rank = list(symbols), [1] * len(symbols), self.ranks.get
-        never = len(self.ranks)
-        while len(parts) > 1:
-            order = [rank(pair, never) for pair in zip(parts, parts[1:])]
-            best = min(order)
-            if best == never:
-                break
+        yield from self._merged(waiting)
+
+    def _merged(self, symbols: list[str]) -> list[str]:
+        """Apply the merges by rank, the leftmost of equal ones first."""
+        parts, rank, never = list(symbols), self.ranks.get, len(self.ranks)
+        order = [rank(pair, never) for pair in zip(parts, parts[1:])]
+        while order and (best := min(order)) < never:
             at = order.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-            widths[at : at + 2] = [widths[at] + widths[at + 1]]
-        return list(zip(parts, widths))
+            parts[at] += parts.pop(at + 1)
+            del order[at]
+            if at:
+                order[at - 1] = rank((parts[at - 1], parts[at]), never)
+            if at < len(order):
+                order[at] = rank((parts[at], parts[at + 1]), never)
+        return parts
 
     def normalised(self, text: str) -> str:
         if not self.normalises:
@@ -130,24 +132,25 @@ class Tokenizer:
         return ids, ends[np.searchsorted(np.array(owners), np.arange(len(texts)), side="right") - 1] if len(texts) else ends
 
     def decoded(self, ids: Iterable[int]) -> str:
-        """The text of the ids, token by token."""
+        """The text of the ids."""
         machine = Decoder(self)
-        return "".join([*map(machine.feed, ids), machine.end()])
+        return machine.feed(ids) + machine.end()
 
 
 class Decoder:
-    """Turns ids into text one at a time; its state is the bytes of an unfinished character."""
+    """Turns ids into text as they come; its state is the bytes of an unfinished character."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._tokenizer, self._begun = tokenizer, False
         self._text = codecs.getincrementaldecoder("utf-8")("replace")
 
-    def feed(self, token_id: int) -> str:
-        token = self._tokenizer.tokens[token_id]
-        if not self._tokenizer.joins_bytes:  # tokens are shown as they are, a blank between them
-            token, self._begun = " " + token if self._begun else token, True
-            return token
-        return self._text.decode(bytes(self._tokenizer._bytes[symbol] for symbol in token))
+    def feed(self, ids: Iterable[int]) -> str:
+        """The text that the next ids complete, one or many."""
+        if self._tokenizer.joins_bytes:
+            return self._text.decode(b"".join(map(self._tokenizer.token_bytes.__getitem__, ids)))
+        text = " ".join(map(self._tokenizer.tokens.__getitem__, ids))  # tokens are shown as they are
+        blank, self._begun = " " if self._begun and text else "", self._begun or bool(text)
+        return blank + text
 
     def end(self) -> str:
         return self._text.decode(b"", final=True)
@@ -187,7 +190,7 @@ def encode(docs: DataFrame, path: str) -> DataFrame:
     """``(doc_id, ids)``: the token ids of every whole text; a null text counts as empty."""
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches.slices(parts, "text"):
+        for batch in batches.slices(parts, "text", SLICE_BYTES):
             ids, ends = tokenizer(path).encode(batches.texts(batch, "text").to_pylist())
             lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)), pa.array(ids.astype(np.int32)))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["doc_id", "ids"])
@@ -202,7 +205,8 @@ def decode(encoded: DataFrame, path: str) -> DataFrame:
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            found = pa.array([None if ids is None else tokenizer(path).decoded(ids) for ids in part.column("ids").to_pylist()], pa.string())
+            # One row at a time: a list of Python numbers takes many times the memory of the ids.
+            found = pa.array((None if not row.is_valid else tokenizer(path).decoded(row.values.to_numpy().tolist()) for row in part.column("ids")), pa.string())
             yield pa.RecordBatch.from_arrays([*part.columns, found], [*names, "decoded"])
 
     schema = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in kept)
