@@ -53,12 +53,10 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     while hops.where("above is not null").limit(1).count() and 1 << len(levels) <= largest:
         levels.append(hops)
         upper = hops.select("tree_id", F.col("message_id").alias("above"), F.col("above").alias("next"), F.col("total").alias("more"))
-        hops = saved(
-            hops.join(upper, ["tree_id", "above"], "left").select(
-                "tree_id", "message_id", F.col("next").alias("above"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total")
-            ),
-            "hops",
+        longer = hops.where("above is not null").join(upper, ["tree_id", "above"]).select(
+            "tree_id", "message_id", F.col("next").alias("above"), (F.col("total") + F.col("more")).alias("total")
         )
+        hops = saved(hops.where("above is null").union(longer), "hops")  # a message at its root takes no further part
     answered = nodes.select("tree_id", F.col("parent_id").alias("message_id")).where("message_id is not null").distinct()
     leaves = hops.where("above is null").join(answered, ["tree_id", "message_id"], "left_anti")
     ranked = leaves.withColumn("branch", F.row_number().over(W.partitionBy("tree_id").orderBy(F.desc("total"), "message_id")))
