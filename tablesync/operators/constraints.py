@@ -29,7 +29,9 @@ def check_constraints(rows: DataFrame, group: str = "file", row_key: tuple[str,
     ``id_unique`` flags ids repeated within the same ``group`` (a staged file).
     Lengths count Unicode characters; status values must match exactly.
     """
-    rows = rows.withColumn("_repeats", F.count(F.lit(1)).over(Window.partitionBy(group, "id")))
+    # Rows without an id are spread by their own key: they repeat nothing.
+    spread = F.when(F.col("id").isNull(), F.xxhash64(*row_key))
+    rows = rows.withColumn("_repeats", F.count(F.lit(1)).over(Window.partitionBy(group, "id", spread)))
     repeats = F.col("_repeats")
     checks = {
         "id_null": F.col("id").isNull(),

@@ -1,198 +1,68 @@
-"""Apply a run of hourly merge windows in order, per key, in one Spark job.
-
-Applying N windows one after another is N merge jobs. But the upsert only
-ever compares rows with the same id, and the delete only asks whether a row's
-customer has a tombstone in a window whose scope holds the row. So the state
-of each id evolves independently given the windows in which it has a batch row
-and the tombstone windows of the customers it carries. The windows are
-therefore applied per id: Spark shuffles the involved replica rows and batch
-rows by id (the key of a transaction, never a hot key), sorts each group by
-window, and a small Arrow-batched function walks the windows of each group in
-order. The result equals applying the windows one at a time, window after
-window, with one writer.
-
-Tombstone windows of a customer arrive as a sorted array on each row (joined
-by customer, a bounded array per group of windows), so a hot customer never
-gathers its rows into one task.
+"""Apply many merges in order in one Spark job, by folding the history of each id.
+
+Applying N windows one after another is N merge jobs. But an upsert only compares rows
+with the same id, and a delete only asks whether a row's customer was deleted while the
+row was in scope. So each id can be followed on its own: its stored rows and batch rows
+meet in one group, and the batch rows are merged in their order. How long a row lasts is
+known before that, since it depends on its own customer and ``created_at`` alone; a hot
+customer therefore never gathers its rows in one task.
+
+Each merge has a position ``at``, of any type that can be ordered, and a scope
+``[scope_from, scope_to]``: it only matches, or deletes, rows created in it. At equal
+positions a delete comes after the upsert.
 """
 
 from __future__ import annotations
 
-import bisect
-import datetime as dt
-import sys
-
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-# The per-group function runs in Python workers; ship this module's code with
-# the task so executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-HOUR_US = 3_600_000_000
-DAY_US = 24 * HOUR_US
+def _with_end(rows: DataFrame, deletes: DataFrame | None, since: str | None = None) -> DataFrame:
+    """Add ``_gone_at``: the first delete that takes the row, from ``since`` on; NULL if none does."""
+    if deletes is None:
+        return rows.withColumn("_gone_at", F.lit(None))
+    of_customer = deletes.groupBy("customer_id").agg(F.collect_set(F.struct("at", "scope_from", "scope_to")).alias("_deletes"))
 
-ROW_KIND, ENTRY_KIND = 0, 1
-VALUE_COLUMNS = ["id", "customer_id", "last_status", "pos_origin", "pos_destination", "created_at", "updated_at", "deleted_at"]
-TIME_COLUMNS = ("created_at", "updated_at", "deleted_at")
+    def takes(delete: Column) -> Column:
+        in_scope = F.col("created_at").between(delete["scope_from"], delete["scope_to"])
+        return in_scope if since is None else in_scope & (delete["at"] >= F.col(since))
 
+    first = F.array_min(F.transform(F.filter("_deletes", takes), lambda delete: delete["at"]))
+    return rows.join(of_customer, "customer_id", "left").withColumn("_gone_at", first).drop("_deletes")
 
-def _to_micros(df: DataFrame, columns) -> DataFrame:
-    for c in columns:
-        if c in df.columns:
-            df = df.withColumn(c, F.unix_micros(F.col(c).cast("timestamp")))
-    return df
 
+def _merged(state: Column, merge: Column) -> Column:
+    """An id's rows after one batch row: strictly newer versions win, an unmatched row is added."""
+    present = F.filter(state, lambda row: row["_gone_at"].isNull() | (row["_gone_at"] >= merge["at"]))
 
-def _from_micros(df: DataFrame, columns) -> DataFrame:
-    for c in columns:
-        if c in df.columns:
-            df = df.withColumn(c, F.timestamp_micros(F.col(c)).cast("timestamp_ntz"))
-    return df
+    def in_scope(row: Column) -> Column:
+        return F.coalesce(row["created_at"].between(merge["scope_from"], merge["scope_to"]), F.lit(False))
 
+    def newest(row: Column) -> Column:
+        return F.when(in_scope(row) & (merge["row"]["updated_at"] > row["updated_at"]), merge["row"]).otherwise(row)
 
-def fold_input(
-    rows: DataFrame,
-    entries: DataFrame,
-    tomb_windows: DataFrame | None,
-    columns: list[str],
-) -> DataFrame:
-    """Union replica rows and batch entries into one frame keyed for the fold.
+    return F.when(F.exists(present, in_scope), F.transform(present, newest)).otherwise(F.concat(present, F.array(merge["row"])))
 
-    ``entries`` carries ``window_start`` (the window of each batch row);
-    ``tomb_windows`` is ``customer_id, tombs`` (sorted window starts).
-    """
-    def shape(df: DataFrame, kind: int, with_window: bool) -> DataFrame:
-        out = df.select(
-            *columns,
-            F.lit(kind).alias("_kind"),
-            (F.col("window_start") if with_window else F.lit(None).cast("timestamp_ntz")).alias("_s"),
-        )
-        if tomb_windows is not None:
-            out = out.join(tomb_windows, "customer_id", "left")
-        else:
-            out = out.withColumn("tombs", F.lit(None).cast("array<timestamp_ntz>"))
-        return out
-
-    both = shape(rows, ROW_KIND, False).unionByName(shape(entries, ENTRY_KIND, True))
-    # Rows without an id never match; each is its own group, keyed by a hash of its values.
-    gk = F.coalesce(F.col("id"), F.xxhash64(*columns, "_kind"))
-    both = both.withColumn("_nid", F.col("id").isNull()).withColumn("_gk", gk)
-    both = _to_micros(both, [*[c for c in TIME_COLUMNS if c in columns], "_s"])
-    return both.withColumn("tombs", F.transform("tombs", lambda t: F.unix_micros(t.cast("timestamp"))))
-
-
-def _apply_deletes(state: list[dict], lo: int, hi: int, lookback_us: int) -> list[dict]:
-    """Drop rows whose customer has a tombstone window k in [lo, hi] that scopes them."""
-    if lo > hi:
-        return state
-    kept = []
-    for r in state:
-        c, tombs = r["created_at"], r["tombs"]
-        if c is None or not tombs:
-            kept.append(r)
-            continue
-        a, b = max(lo, c - HOUR_US), min(hi, c + lookback_us)
-        i = bisect.bisect_left(tombs, a)
-        if a <= b and i < len(tombs) and tombs[i] <= b:
-            continue
-        kept.append(r)
-    return kept
-
-
-def fold_group(
-    rows: list[dict],
-    entries: list[dict],
-    first: int,
-    last: int,
-    lookback_us: int | None,
-    columns: list[str],
-    deletes: bool,
-) -> list[dict]:
-    """Apply windows ``first..last`` (window starts, micros) to one id's rows."""
-    state = [dict(r) for r in rows]
-    prev = first
-    for e in entries:
-        s = e["_s"]
-        if deletes:
-            state = _apply_deletes(state, prev, s - HOUR_US, lookback_us)
-        if lookback_us is None:
-            scoped = state
-        else:
-            lo, hi = s - lookback_us, s + HOUR_US
-            scoped = [r for r in state if r["created_at"] is not None and lo <= r["created_at"] <= hi]
-        if e["id"] is None or not [r for r in scoped if r["id"] == e["id"]]:
-            state.append({c: e[c] for c in (*columns, "tombs")})
-        else:
-            v = e["updated_at"]
-            for r in scoped:
-                if r["id"] == e["id"] and v is not None and r["updated_at"] is not None and v > r["updated_at"]:
-                    for c in (*columns, "tombs"):
-                        r[c] = e[c]
-        prev = s
-    if deletes:
-        state = _apply_deletes(state, prev, last, lookback_us)
-    return state
-
-
-def apply_windows(
-    rows: DataFrame,
-    entries: DataFrame,
-    first: dt.datetime,
-    last: dt.datetime,
-    lookback: dt.timedelta | None,
-    columns: list[str],
-    tomb_windows: DataFrame | None = None,
-    partitions: int | None = None,
-) -> DataFrame:
-    """Replica rows after applying every window from ``first`` to ``last`` in order.
-
-    ``rows`` are the replica rows that can be involved, ``entries`` the latest
-    batch row per (id, window) with its ``window_start``, and ``tomb_windows``
-    (hard delete) the sorted tombstone window starts per customer.
+
+def apply_in_order(rows: DataFrame, batches: DataFrame, columns: list[str], deletes: DataFrame | None = None) -> DataFrame:
+    """``rows`` after every merge in ``batches`` and every delete in ``deletes``, in the order of ``at``.
+
+    ``batches`` holds ``columns, at, scope_from, scope_to`` with one row per id and position;
+    ``deletes`` holds ``customer_id, at, scope_from, scope_to``. Rows without an id match nothing.
     """
-    spark = rows.sparkSession
-    first_us = int((first - dt.datetime(1970, 1, 1)) / dt.timedelta(microseconds=1))
-    last_us = int((last - dt.datetime(1970, 1, 1)) / dt.timedelta(microseconds=1))
-    lookback_us = None if lookback is None else int(lookback / dt.timedelta(microseconds=1))
-    deletes = tomb_windows is not None
-    data = fold_input(rows, entries, tomb_windows, columns)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = data.repartition(n, "_nid", "_gk").sortWithinPartitions("_nid", "_gk", "_kind", "_s")
-    out_fields = [data.schema[c] for c in columns]
-    out_schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in out_fields])
-    arrow_schema = pa.schema(
-        [pa.field(f.name, pa.int64() if isinstance(f.dataType, T.LongType) else pa.string()) for f in out_fields]
+    place = ["at", "scope_from", "scope_to"]
+    batches = _with_end(batches.select(*columns, *place), deletes, since="at")
+    gone = batches.schema["_gone_at"].dataType if deletes is not None else batches.schema["at"].dataType
+    row = F.struct(*columns, F.col("_gone_at").cast(gone).alias("_gone_at"))
+    stored = _with_end(rows.select(*columns), deletes).select("id", row.alias("row"))
+    merges = batches.select("id", F.struct(*place, row.alias("row")).alias("merge"))
+    histories = (
+        stored.unionByName(merges, allowMissingColumns=True)
+        .where("id is not null")
+        .groupBy("id")
+        .agg(F.collect_list("row").alias("rows"), F.array_sort(F.collect_list("merge")).alias("merges"))
     )
-    value_cols = list(columns)
-
-    def run(batches):
-        group_key = None
-        rows_, entries_ = [], []
-        out: list[dict] = []
-
-        def flush():
-            if group_key is not None:
-                out.extend(fold_group(rows_, entries_, first_us, last_us, lookback_us, value_cols, deletes))
-
-        for batch in batches:
-            for rec in batch.to_pylist():
-                key = (rec["_nid"], rec["_gk"])
-                if key != group_key:
-                    flush()
-                    group_key, rows_, entries_ = key, [], []
-                    if len(out) >= 10_000:
-                        yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
-                        out = []
-                if rec["tombs"] is not None:
-                    rec["tombs"] = sorted(rec["tombs"])
-                (entries_ if rec["_kind"] == ENTRY_KIND else rows_).append(rec)
-        flush()
-        if out:
-            yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
-
-    folded = ordered.mapInArrow(run, out_schema)
-    return _from_micros(folded, [c for c in TIME_COLUMNS if c in columns])
+    folded = histories.select(F.explode(F.aggregate("merges", F.col("rows"), _merged)).alias("row"))
+    without_id = stored.where("id is null").select("row").union(merges.where("id is null").select("merge.row"))
+    return folded.union(without_id).where("row._gone_at is null").select(*(f"row.{c}" for c in columns))

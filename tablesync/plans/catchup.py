@@ -29,8 +29,9 @@ from tablesync.functions.windows import window_starts
 from tablesync.operators.audit import change_versions, deletion_tombstones
 from tablesync.operators.dedup import latest_per_key
 from tablesync.operators.filters import filter_window
-from tablesync.operators.fold import apply_windows
+from tablesync.operators.fold import apply_in_order
 from tablesync.operators.merge import LOOKBACK
+from tablesync.plans.runs import missing_windows
 from tablesync.plans.sync import apply_window, replica_store
 from tablesync.schema import TXN, TXN_HD
 from tablesync.session import apply_conf, checkpoint_dir
@@ -42,8 +43,8 @@ SPAN = (dt.datetime(2024, 10, 1), dt.datetime(2024, 11, 30, 23))
 HARD_DELETE_START = dt.datetime(2024, 10, 31)
 DEFAULT_CHANGE_LOG_WINDOW = (dt.datetime(2024, 11, 19), dt.datetime(2024, 11, 22))
 # Windows per commit. Soft-delete groups carry only batch rows, so a whole
-# span fits one job; hard-delete groups carry each customer's tombstone windows
-# on its rows, so they are kept to two weeks to bound those arrays.
+# span fits one job; hard-delete groups look up each customer's tombstone windows,
+# so they are kept to two weeks to bound those lists.
 WINDOWS_PER_COMMIT = 24 * 7
 SOFT_WINDOWS_PER_COMMIT = 24 * 62
 HARD_WINDOWS_PER_COMMIT = 24 * 14
@@ -95,7 +96,7 @@ def catch_up(
     first: dt.datetime,
     last: dt.datetime,
     tombstones: DataFrame | None = None,
-    lookback: dt.timedelta | None = LOOKBACK,
+    lookback: dt.timedelta = LOOKBACK,
     windows_per_commit: int = WINDOWS_PER_COMMIT,
     stop_after: int | None = None,
 ) -> int:
@@ -128,36 +129,14 @@ def catch_up(
     for group in _chunks(windows, windows_per_commit):
         g0, g1 = group[0], group[-1]
         glo, ghi = F.lit(g0).cast("timestamp_ntz"), F.lit(g1).cast("timestamp_ntz")
-        days_of_group = F.col("window_day").between(F.lit(g0.date()), F.lit(g1.date()))
-        group_entries = entries.where(days_of_group & F.col("window_start").between(glo, ghi)).drop("window_day")
-        scope_days = store.days() if lookback is None else store.days_between(g0 - lookback, g1 + HOUR)
-        # Flag the rows a window of this group can touch: by id (an entry) or by customer (a tombstone).
-        flagged = store.read(scope_days).join(
-            group_entries.select("id").distinct().withColumn("_by_id", F.lit(True)), "id", "left"
+        in_group = F.col("window_day").between(F.lit(g0.date()), F.lit(g1.date())) & F.col("window_start").between(glo, ghi)
+        merge_in_order(
+            store,
+            hourly_scope(entries.where(in_group), lookback),
+            (g0 - lookback, g1 + HOUR),
+            deletes=None if tombstones is None else hourly_scope(tombstones.where(in_group), lookback),
+            progress={"applied_through": g1.isoformat()},
         )
-        involved_flag = F.coalesce(F.col("_by_id"), F.lit(False))
-        tomb_arrays = None
-        if tombstones is not None:
-            group_tombs = tombstones.where(days_of_group & F.col("window_start").between(glo, ghi))
-            tomb_arrays = group_tombs.groupBy("customer_id").agg(
-                F.array_sort(F.collect_list("window_start")).alias("tombs")
-            )
-            flagged = flagged.join(
-                tomb_arrays.select("customer_id").withColumn("_by_customer", F.lit(True)), "customer_id", "left"
-            )
-            involved_flag = involved_flag | F.coalesce(F.col("_by_customer"), F.lit(False))
-        flagged = flagged.withColumn("_involved", involved_flag)
-        involved = flagged.where("_involved").select(*columns)
-        replace = [
-            None if r["d"] is None else r["d"].isoformat()
-            for r in involved.select(F.to_date("created_at").alias("d")).distinct().collect()
-        ]
-        in_replaced = F.to_date("created_at").isin([d for d in replace if d is not None]) | (
-            F.col("created_at").isNull() & F.lit(None in replace)
-        )
-        kept = flagged.where(~F.col("_involved") & in_replaced).select(*columns)
-        folded = apply_windows(involved, group_entries, g0, g1, lookback, columns, tomb_arrays)
-        store.write(kept.unionByName(folded), replace=replace, progress={"applied_through": g1.isoformat()})
         commits += 1
         if stop_after is not None and commits >= stop_after:
             return commits
@@ -165,6 +144,39 @@ def catch_up(
     return commits
 
 
+def hourly_scope(rows: DataFrame, lookback: dt.timedelta = LOOKBACK) -> DataFrame:
+    """Add the position and the merge scope of each row's hourly window."""
+    start = F.col("window_start")
+    return rows.withColumns({"at": start, "scope_from": start - F.lit(lookback), "scope_to": start + F.lit(HOUR)})
+
+
+def merge_in_order(
+    store: ReplicaStore,
+    batches: DataFrame,
+    reach: tuple[dt.datetime, dt.datetime],
+    deletes: DataFrame | None = None,
+    progress: dict | None = None,
+) -> None:
+    """Apply merges and deletes to ``store`` in the order of their positions, in one commit.
+
+    Both are as ``operators.fold`` takes them. ``reach`` spans all their scopes. Only days that
+    hold rows of their ids or customers are written again.
+    """
+    columns = store.schema.fieldNames()
+    reached = store.read(store.days_between(*reach)).join(batches.select("id").distinct().withColumn("_by_id", F.lit(True)), "id", "left")
+    touched = F.col("_by_id").isNotNull()
+    if deletes is not None:
+        customers = deletes.select("customer_id").distinct().withColumn("_by_customer", F.lit(True))
+        reached = reached.join(customers, "customer_id", "left")
+        touched = touched | F.col("_by_customer").isNotNull()
+    touched_rows = reached.where(touched).select(*columns)
+    day = F.to_date("created_at")
+    days = [r["day"] for r in touched_rows.select(day.alias("day")).distinct().collect()]
+    others = reached.where(~touched & day.isin(days)).select(*columns)
+    merged = apply_in_order(touched_rows, batches, columns, deletes)
+    store.write(others.unionByName(merged), replace=[d.isoformat() for d in days], progress=progress)
+
+
 # -- jobs over the input tables ------------------------------------------------------
 def snapshot_entries(source: DataFrame, first: dt.datetime, last: dt.datetime, columns) -> DataFrame:
     """Batch rows per window from the operational table as it is now."""
@@ -262,6 +274,28 @@ def resume_catch_up_soft_delete(
     return store.read()
 
 
+def run_missed_windows(
+    spark: SparkSession, root: str, store_path: str | None = None, windows_per_commit: int = SOFT_WINDOWS_PER_COMMIT
+) -> DataFrame:
+    """Run the soft-delete windows that no scheduled run completed, in order, into the stored replica.
+
+    Each window is recorded in the commit that merges it. Started again with the same
+    ``store_path``, the job runs only windows not yet recorded.
+    """
+    apply_conf(spark)
+    store = replica_store(spark, root, "txn_replica", TXN, store_path)
+    # At most one value per hour of the log.
+    missed = missing_windows(spark, root).where("sync = 'soft_delete'").select("start_date").distinct().collect()
+    done = store.manifest().progress.get("missed_windows_run", [])
+    left = sorted(r["start_date"] for r in missed if r["start_date"].isoformat() not in done)
+    for group in _chunks(left, windows_per_commit):
+        done = done + [w.isoformat() for w in group]
+        entries = snapshot_entries(read_table(spark, root, "txn_snapshot"), group[0], group[-1], TXN.fieldNames())
+        batches = hourly_scope(entries.where(F.col("window_start").isin([F.lit(w).cast("timestamp_ntz") for w in group])))
+        merge_in_order(store, batches, (group[0] - LOOKBACK, group[-1] + HOUR), progress={"missed_windows_run": done})
+    return store.read()
+
+
 def change_log_sync_soft(
     spark: SparkSession,
     root: str,
