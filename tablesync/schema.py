@@ -93,6 +93,8 @@ CHANGE_FILES = T.StructType(
     ]
 )
 
+FILE_LANDINGS = T.StructType([T.StructField("file", T.StringType(), True), T.StructField("landed_at", T.TimestampNTZType(), True)])
+
 # Table name -> declared schema, for the tables this package reads.
 TABLES = {
     "txn_changes": CHANGE,
@@ -101,6 +103,7 @@ TABLES = {
     "txn_replica": TXN,
     "txn_replica_hd": TXN_HD,
     "change_files": CHANGE_FILES,
+    "file_landings": FILE_LANDINGS,
     "sync_runs": SYNC_RUNS,
     "sync_attempts": SYNC_ATTEMPTS,
 }

@@ -14,8 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablesync.operators.merge import merge_delete, merge_upsert
-from tablesync.schema import CHANGE_FILES, TXN, TXN_HD
+from tablesync.functions.windows import DEFAULT_OFFSET_HOURS, hours
+from tablesync.operators.dedup import latest_per_key
+from tablesync.operators.merge import LOOKBACK, merge_delete, merge_upsert
+from tablesync.plans.catchup import merge_in_order
+from tablesync.plans.sync import replica_store
+from tablesync.schema import CHANGE_FILES, FILE_LANDINGS, TXN, TXN_HD
 from tablesync.session import apply_conf, run_dir
 from tablesync.sources import ndjson
 from tablesync.sources.tables import read_table, spread_for_cpu
@@ -110,3 +114,50 @@ def stream_files_hard_delete(spark: SparkSession, root: str, work: str | None =
         read_table(spark, root, "txn_replica_hd"), newest, lookback=None, columns=TXN_HD.fieldNames()
     )
     return merge_delete(upserted, state.read("tombs", TOMB_CUSTOMERS), lookback=None)
+
+
+def file_scopes(landings: DataFrame) -> DataFrame:
+    """``file, at, scope_from, scope_to``: each file's turn and the rows that its window may match."""
+    _, _, label = ndjson.file_parts(F.col("file"))
+    hour = F.try_to_timestamp(label, F.lit("yyyyMMddHH")).cast("timestamp_ntz") + hours(DEFAULT_OFFSET_HOURS)
+    first, last = (F.try_to_timestamp(F.split_part(label, F.lit("_"), F.lit(i)), F.lit("yyyyMMdd")).cast("timestamp_ntz") for i in (1, 2))
+    ranged = label.contains("_")
+    return landings.select(
+        "file",
+        F.struct("landed_at", "file").alias("at"),
+        (F.when(ranged, first).otherwise(hour) - F.lit(LOOKBACK)).alias("scope_from"),
+        F.when(ranged, last).otherwise(hour + hours(1)).alias("scope_to"),
+    )
+
+
+def replay_landed_files(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Apply the hard-delete files to their replica one after another, in the order they landed.
+
+    Landing notices are the stream: each batch of them brings in its files' lines, and the
+    stored replica changes in one commit that also records the batch, so a restart with the
+    same ``work`` folder neither skips nor repeats a file. Files landing late see, and may
+    bring back, what files of later windows left. Invalid lines are set aside with their reason.
+    """
+    apply_conf(spark)
+    root, work = root.rstrip("/"), work or run_dir(spark, "replay-files")
+    store = replica_store(spark, root, "txn_replica_hd", TXN_HD, f"{work}/replica")
+    quarantine = DeltaLog(spark, f"{work}/state")
+    feeds = (ndjson.FEED_TRANSACTIONS_HD, ndjson.FEED_ARCHIVE)
+
+    def on_batch(landings: DataFrame, batch_id: int) -> None:
+        if store.manifest().progress.get("landings_batch", -1) >= batch_id:
+            return
+        scopes = file_scopes(landings.where(ndjson.file_parts(F.col("file"))[1].isin(*feeds)))
+        reach = scopes.agg(F.min("scope_from"), F.max("scope_to")).first()
+        if reach[0] is None:
+            return
+        lines = read_table(landings.sparkSession, root, "change_files").join(scopes.select("file"), "file", "left_semi")
+        quarantine.append(batch_id, {"errors": ndjson.line_errors(lines)})
+        rows = latest_per_key(ndjson.staged_rows(lines, feeds[:1]), ["id", "file"], ["updated_at", "line_no"])
+        deletes = ndjson.tombstone_rows(lines).where("customer_id is not null").select("file", "customer_id").distinct()
+        merge_in_order(store, rows.join(scopes, "file"), tuple(reach), deletes.join(scopes, "file"), {"landings_batch": batch_id})
+
+    notices = spark.readStream.schema(FILE_LANDINGS).parquet(*stream_paths(f"{root}/file_landings.parquet"))
+    query = notices.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start()
+    query.awaitTermination()
+    return store.read()
