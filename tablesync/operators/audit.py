@@ -158,43 +158,31 @@ def archive_deletes(archive: DataFrame, changes: DataFrame, key: str = "customer
     return kept.select(key, "deleted_at").unionByName(latest)
 
 
-def assign_ids(rows: DataFrame, last_id: int, order: list[str], bucket_seconds: int = 1) -> DataFrame:
-    """Give rows increasing, gap-free ids above ``last_id`` in ``order``.
+def assign_ids(rows: DataFrame, last_id: int, time: str = "op_ts", seq: str = "seq", block_size: int = 65_536) -> DataFrame:
+    """Give rows increasing, gap-free ids above ``last_id``, ordered by ``time`` and then ``seq``.
 
-    Avoids one global window: rows fall into time buckets of the first order
-    column (``bucket_seconds`` wide), each bucket numbers its own rows, and
-    bucket offsets come from a cumulative count over the small per-bucket
-    count table (itself split by day).
+    Avoids one global window: rows are numbered within blocks of ``block_size`` neighbouring
+    ``seq`` values of one moment, so a bulk load committed at a single time is split too. How
+    many rows come before a block is summed up from counts: by block within its second, by
+    second within its day, and by day.
     """
-    first = order[0]
-    secs = F.floor(F.unix_micros(F.col(first).cast("timestamp")) / F.lit(1_000_000 * bucket_seconds))
-    keyed = rows.withColumn("_bucket", secs).withColumn("_day", F.floor(F.col("_bucket") * bucket_seconds / 86400))
-    ranked = keyed.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
-    )
-    counts = keyed.groupBy("_day", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    within_day = counts.withColumn(
-        "_before_in_day",
-        F.coalesce(
-            F.sum("_n").over(
-                Window.partitionBy("_day").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    )
-    day_totals = counts.groupBy("_day").agg(F.sum("_n").alias("_day_n"))
-    day_offsets = day_totals.withColumn(
-        "_before_day",
-        F.coalesce(
-            F.sum("_day_n").over(Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).select("_day", "_before_day")
-    offsets = within_day.join(day_offsets, "_day").select(
-        "_bucket", (F.col("_before_in_day") + F.col("_before_day")).alias("_offset")
-    )
-    return (
-        ranked.join(offsets, "_bucket")
-        .withColumn("new_id", (F.lit(last_id) + F.col("_offset") + F.col("_rn")).cast("long"))
-        .drop("_bucket", "_day", "_rn", "_offset")
+    keyed = (
+        rows.withColumn("_moment", F.unix_micros(F.col(time).cast("timestamp")))
+        .withColumn("_block", F.expr(f"`{seq}` div {int(block_size)}"))
+        .withColumn("_second", F.expr("_moment div 1000000"))
+        .withColumn("_day", F.expr("_second div 86400"))
     )
+    counts = keyed.groupBy("_day", "_second", "_moment", "_block").agg(F.count(F.lit(1)).alias("_n"))
+
+    def earlier(window):
+        return F.coalesce(F.sum("_n").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    blocks = counts.withColumn("_in_second", earlier(Window.partitionBy("_second").orderBy("_moment", "_block")))
+    seconds = counts.groupBy("_day", "_second").agg(F.sum("_n").alias("_n"))
+    seconds = seconds.select("_second", earlier(Window.partitionBy("_day").orderBy("_second")).alias("_in_day"))
+    days = counts.groupBy("_day").agg(F.sum("_n").alias("_n")).select("_day", earlier(Window.orderBy("_day")).alias("_in_all"))
+    before = F.col("_in_second") + F.col("_in_day") + F.col("_in_all")
+    offsets = blocks.join(seconds, "_second").join(days, "_day").select("_moment", "_block", before.alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_moment", "_block").orderBy(seq))
+    numbered = keyed.withColumn("_place", place).join(offsets, ["_moment", "_block"])
+    return numbered.select(*rows.columns, (F.lit(last_id) + F.col("_before") + F.col("_place")).cast("long").alias("new_id"))

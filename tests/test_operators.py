@@ -11,7 +11,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tablesync.operators.audit import archive_deletes, rebuild_state, stamp_all
+from tablesync.operators.audit import archive_deletes, assign_ids, rebuild_state, stamp_all
 from tablesync.operators.dedup import latest_per_key
 from tablesync.operators.merge import merge_delete, merge_upsert
 from tablesync.schema import CHANGE, TOMBSTONE, TXN
@@ -211,3 +211,13 @@ def test_window_labels_and_overrides():
             parse_bound(bad)
     with pytest.raises(ValueError):
         resolve_range("2024-11-25", "2024-11-24")
+
+
+def test_ids_follow_the_order_within_and_across_blocks(spark):
+    """A bulk load committed at one moment is numbered in many blocks without gaps."""
+    moments = ["2024-10-01 10:00:00", "2024-10-01 10:00:00.5", "2024-10-01 11:00:00", "2024-10-03 00:00:00"]
+    rows = [(seq * 7 % 41, moments[0 if seq % 3 else seq % 4]) for seq in range(41)]
+    df = spark.createDataFrame(rows, "seq long, at string").selectExpr("seq", "cast(at as timestamp_ntz) as op_ts")
+    found = {r["seq"]: r["new_id"] for r in assign_ids(df, 100, block_size=4).collect()}
+    in_order = sorted(rows, key=lambda r: (moments.index(r[1]), r[0]))
+    assert found == {seq: 101 + i for i, (seq, _) in enumerate(in_order)}
