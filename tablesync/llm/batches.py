@@ -40,7 +40,7 @@ def squeeze(values: np.ndarray) -> bytes:
     """An array as compressed bytes. Numbers are stored by differences, and their bytes by significance."""
     if values.dtype.kind in "iu":
         values = np.diff(values, prepend=values.dtype.type(0))
-    return zstandard.compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes(), 1)
+    return zstandard.compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes(), 1)
 
 
 def expand(data: bytes, kind: type) -> np.ndarray:

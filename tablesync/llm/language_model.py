@@ -1,9 +1,9 @@
 """Score texts with a hierarchical Pitman-Yor model learned from the corpus.
 
-Each context has a restaurant and all share one parent. The context of a word is how the
-word before it ends (its last two bytes), which tells languages and word classes apart and
-keeps the number of restaurants bounded. Words, counts and probabilities are unbounded and
-stay spread over tasks.
+The context of a word is the whole word before it, and each context has a restaurant. Contexts
+that end alike (in their last two bytes) share a parent, which tells languages and word classes
+apart where a context was rarely seen; all parents share one root. Words, contexts, counts and
+probabilities are unbounded and stay spread over tasks.
 """
 
 from __future__ import annotations
@@ -21,10 +21,12 @@ from tablesync.llm import batches, restaurants
 from tablesync.llm.store import read, saved
 
 END = b"\n"  # no word holds white space
-CONTEXTS = 1 << 16
+ENDINGS = 1 << 16
 HOME_DOCUMENTS = 8192
-_PARTS = {"words": np.uint64, "word_pairs": np.uint16, "pair_contexts": np.uint16, "pair_counts": np.uint32}
+_PARTS = {"words": np.uint64, "contexts": np.uint64, "pairs": np.int64, "pair_counts": np.uint32}
 _DOC_PARTS = {"doc_ids": np.int64, "lengths": np.int64, "places": np.uint32}
+_TOTALS = "ending int, customers bigint, tables bigint, once bigint, twice bigint"
+_ROOT, _PAIRS = -1, -2  # rows of totals that belong to no ending
 
 
 def score_texts(docs: DataFrame, learns: Column) -> DataFrame:
@@ -37,8 +39,9 @@ def score_texts(docs: DataFrame, learns: Column) -> DataFrame:
 
     Texts are read once, in slices. For each slice, every word and the contexts that it has there
     go to the word's home task, which sees all counts of its words; probabilities come back
-    to the slice, where they are summed by text. A word sends one row per context and slice,
-    however often it occurs, so frequent words do not crowd their home.
+    to the slice, where they are summed by text. A word sends one pair per context and slice,
+    however often the two meet. The words after a context have different homes, so each home
+    sends what it seated there to the context's own home and gets the totals of all back.
     """
     homes = max(1, docs.count() // HOME_DOCUMENTS)
     schema = "slice bigint, home int, " + ", ".join(f"{name} binary" for name in (*_PARTS, *_DOC_PARTS))
@@ -47,12 +50,17 @@ def score_texts(docs: DataFrame, learns: Column) -> DataFrame:
     sent = tokens.where("home >= 0").select("slice", "home", *_PARTS)
 
     first = saved(
-        sent.groupBy("home").applyInArrow(lambda table: _totals(table, homes), "context int, customers bigint, tables bigint, once bigint, twice bigint"), "totals"
+        sent.groupBy("home").applyInArrow(
+            lambda table: _totals(table, homes), f"home int, context_home int, contexts binary, context_customers binary, context_tables binary, {_TOTALS}"
+        ),
+        "totals",
     )
-    rows = first.groupBy("context").agg(*(F.sum(c).alias(c) for c in ("customers", "tables", "once", "twice"))).collect()
-    level, root, n_tokens, n_words = _levels(rows)
-    scored = sent.groupBy("home").applyInArrow(
-        lambda table: _probabilities(table, level, root), "slice bigint, home int, chances binary, counts binary"
+    rows = first.where("ending is not null").groupBy("ending").agg(*(F.sum(c).alias(c) for c in ("customers", "tables", "once", "twice"))).collect()
+    share, shared, root, n_tokens, n_words = _levels(rows)
+    contexts = first.where("ending is null").select("home", "context_home", "contexts", "context_customers", "context_tables")
+    whole = contexts.groupBy("context_home").applyInArrow(_context_totals, "home int, context_home int, context_customers binary, context_tables binary")
+    scored = sent.groupBy("home").cogroup(whole.groupBy("home")).applyInArrow(
+        lambda table, totals: _probabilities(table, totals, homes, share, shared, root), "slice bigint, home int, chances binary, counts binary"
     )
     nothing = [F.lit(None).cast("binary").alias(c) for c in ("chances", "counts")]
     texts = tokens.where("home < 0").select("slice", "home", *nothing, *_DOC_PARTS)
@@ -76,22 +84,26 @@ def _slices(parts: Iterator[pa.RecordBatch], homes: int) -> Iterator[pa.RecordBa
         coded = pa.array(tokens, pa.binary()).dictionary_encode()
         words, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy()
         hashes = np.fromiter((xxhash.xxh64_intdigest(word) for word in words), np.uint64, len(words))
-        endings = np.fromiter((int.from_bytes(word[-2:], "little") for word in words), np.uint32, len(words))
+        endings = np.fromiter((int.from_bytes(word[-2:], "little") for word in words), np.uint64, len(words))
+        keys = endings << np.uint64(48) | hashes >> np.uint64(16)  # a context's key tells its parent
         home = (hashes % np.uint64(homes)).astype(np.int64)
         order = np.lexsort((hashes, home))
         place = np.empty(len(order), np.int64)
         place[order] = np.arange(len(order))
-        context = np.concatenate([[END[-1]], endings[codes[:-1]]])  # the end of a text comes before the next one
-        pairs, places = np.unique(place[codes] * CONTEXTS + context, return_inverse=True)
+        by_key = np.argsort(keys)
+        rank = np.empty(len(by_key), np.int64)
+        rank[by_key] = np.arange(len(by_key))
+        context = rank[np.roll(codes, 1)]  # the end of a text comes before the next one, and before the first
+        pairs, places = np.unique(place[codes] * len(words) + context, return_inverse=True)
         learned = np.repeat(batch.column("learns").to_numpy(zero_copy_only=False).astype(float), lengths)
         counts = np.bincount(places, learned, len(pairs)).astype(np.uint32)
-        word_pairs = np.bincount(pairs // CONTEXTS, minlength=len(words)) - 1  # one context at least, 65,536 at most
+        pair_words, pair_contexts = np.divmod(pairs, len(words))
         word_edges = np.searchsorted(home[order], np.arange(homes + 1))
-        pair_edges = np.searchsorted(pairs // CONTEXTS, word_edges)
-        sent = [
-            (hashes[order][a:b], word_pairs[a:b], pairs[c:d] % CONTEXTS, counts[c:d])
-            for a, b, c, d in zip(word_edges, word_edges[1:], pair_edges, pair_edges[1:])
-        ]
+        pair_edges = np.searchsorted(pair_words, word_edges)
+        sent = []
+        for a, b, c, d in zip(word_edges, word_edges[1:], pair_edges, pair_edges[1:]):
+            used, own = np.unique(pair_contexts[c:d], return_inverse=True)
+            sent.append((hashes[order[a:b]], keys[by_key[used]], (pair_words[c:d] - a) * len(used) + own, counts[c:d]))
         binary = [[batches.squeeze(x.astype(kind)) for x in column] + [None] for kind, column in zip(_PARTS.values(), zip(*sent))]
         learns = np.where(batch.column("learns").to_numpy(zero_copy_only=False).astype(bool), lengths, -lengths)  # the sign tells
         places = places[np.lexsort((places, np.repeat(np.arange(len(lengths)), lengths)))]  # sums need no order
@@ -105,72 +117,130 @@ def _slices(parts: Iterator[pa.RecordBatch], homes: int) -> Iterator[pa.RecordBa
         number += 1
 
 
-def _gathered(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, int]:
-    """All distinct pairs of a home with their counts, the place of each row's pairs in them, and the number of words."""
-    rows = [[batches.expand(x, kind) for x in table[name].to_pylist()] for name, kind in _PARTS.items()]
-    words, of_word = np.unique(np.concatenate(rows[0]), return_inverse=True)
-    word = np.repeat(of_word, np.concatenate(rows[1]).astype(np.int64) + 1)
-    pairs, places = np.unique(word * CONTEXTS + np.concatenate(rows[2]), return_inverse=True)
-    counts = np.bincount(places, np.concatenate(rows[3]), len(pairs)).astype(np.int64)
-    return pairs // CONTEXTS, pairs % CONTEXTS, counts, places, np.array(list(map(len, rows[2]))), len(words)
+def _gathered(table: pa.Table) -> tuple[restaurants.Pairs, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All distinct pairs of a home, their words and contexts, the place of each row's pairs in them, and the rows' sizes."""
+    rows = {name: [batches.expand(x, kind) for x in table[name].to_pylist()] for name, kind in _PARTS.items()}
+    words, of_word = np.unique(np.concatenate(rows["words"]), return_inverse=True)
+    contexts, of_context = np.unique(np.concatenate(rows["contexts"]), return_inverse=True)
+    sizes = np.array(list(map(len, rows["pairs"])))
+    starts = [np.cumsum([0, *map(len, rows[name])]) for name in ("words", "contexts")]
+    width = max(1, len(contexts))
+    for i, own in enumerate(rows["pairs"]):
+        word, context = np.divmod(own, max(1, len(rows["contexts"][i])))
+        rows["pairs"][i] = of_word[word + starts[0][i]] * width + of_context[context + starts[1][i]]
+    pairs, places = np.unique(np.concatenate(rows.pop("pairs")), return_inverse=True)
+    places = places.astype(np.int32)
+    counts = np.bincount(places, np.concatenate(rows.pop("pair_counts")), len(pairs)).astype(np.int64)
+    word, context = (x.astype(np.int32) for x in np.divmod(pairs, width))
+    groups, group = np.unique(word * np.int64(ENDINGS) + (contexts >> np.uint64(48)).astype(np.int64)[context], return_inverse=True)
+    return restaurants.Pairs(counts, context, group.astype(np.int32), groups // ENDINGS, groups % ENDINGS, len(words)), word, contexts, places, sizes
+
+
+def _context_order(contexts: np.ndarray, homes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The contexts in the order of their own homes, and where each home starts and ends."""
+    home = (contexts % np.uint64(homes)).astype(np.int64)
+    order = np.argsort(home, kind="stable")
+    return order, np.searchsorted(home[order], np.arange(homes + 1))
 
 
 def _totals(table: pa.Table, homes: int) -> pa.Table:
-    """Customers and tables by context after a first seating; row -1 has the root's words and tokens.
+    """Customers and tables after a first seating, by context for each context's home, and by ending.
 
-    Words are dealt to homes by hash, so the totals that the first seating hangs on are this home's times the number of homes.
+    Words are dealt to homes by hash, so the totals that the first seating hangs on are estimated from
+    this home's. A context is known here because of one pair at least; only its others tell how many
+    more there are elsewhere.
     """
-    word, context, counts, _, _, n_words = _gathered(table)
-    seen = counts > 0
-    by_word = np.bincount(word, counts, n_words)
-    own = restaurants.Level(homes * np.bincount(context, counts, CONTEXTS), homes * np.bincount(context, seen, CONTEXTS), restaurants.discount(counts))
-    types = homes * int((by_word > 0).sum())
-    root = restaurants.Level(np.array([homes * int(seen.sum())]), np.array([types]), restaurants.discount(np.bincount(word, seen, n_words)))
-    tables, _ = restaurants.sample(counts, word, context, n_words, own, root, int(table["home"][0].as_py()))
-    customers, seats = np.bincount(context, counts, CONTEXTS), np.bincount(context, tables, CONTEXTS)
-    used = np.flatnonzero(customers)
-    served = np.bincount(word, tables, n_words)
-    ones = [np.bincount(context[counts == k], minlength=CONTEXTS)[used] for k in (1, 2)]
+    pairs, word, contexts, _, _ = _gathered(table)
+    counts, seen = pairs.counts, pairs.counts > 0
+    by_word = np.bincount(word, counts, pairs.n_words)
+    types = np.bincount(pairs.contexts, seen, len(contexts))
+    customers = np.bincount(pairs.contexts, counts, len(contexts))
+    more = np.where(types > 0, 1 + homes * (types - 1), 0)
+    own = restaurants.Level(customers * more / np.maximum(types, 1), more, restaurants.discount(counts))
+    served = pairs.served(seen)
+    group_seen = served > 0
+    shared = restaurants.Level(
+        homes * np.bincount(pairs.group_contexts, served, ENDINGS), homes * np.bincount(pairs.group_contexts, group_seen, ENDINGS), restaurants.discount(served)
+    )
+    above = np.bincount(pairs.group_words, group_seen, pairs.n_words)
+    root = restaurants.Level(np.array([homes * int(group_seen.sum())]), np.array([homes * int((by_word > 0).sum())]), restaurants.discount(above))
+    home = table["home"][0].as_py()
+    tables, group_tables, _ = restaurants.sample(pairs, own, shared, root, home)
+
+    served = pairs.served(tables)
+    of_ending = [np.bincount(pairs.group_contexts, x, ENDINGS) for x in (served, group_tables, served == 1, served == 2)]
+    used = np.flatnonzero(of_ending[0])
+    top = np.bincount(pairs.group_words, group_tables, pairs.n_words)
+    extra = [(by_word.sum(), 0), ((by_word > 0).sum(), 0), ((top == 1).sum(), (counts == 1).sum()), ((top == 2).sum(), (counts == 2).sum())]
+    order, edges = _context_order(contexts, homes)
+    sent = [contexts, customers.astype(np.int64), np.bincount(pairs.contexts, tables, len(contexts)).astype(np.int64)]
+    blobs = [[batches.squeeze(x[order][a:b]) for a, b in zip(edges, edges[1:])] for x in sent]
+    rest = len(used) + 2
     columns = [
-        np.append(used, -1),
-        np.append(customers[used], by_word.sum()),
-        np.append(seats[used], (by_word > 0).sum()),
-        np.append(ones[0], (served == 1).sum()),
-        np.append(ones[1], (served == 2).sum()),
+        pa.array([home] * (homes + rest), pa.int32()),
+        pa.array([*range(homes)] + [None] * rest, pa.int32()),
+        *(pa.array(column + [None] * rest, pa.binary()) for column in blobs),
+        pa.array([None] * homes + [*used.tolist(), _ROOT, _PAIRS], pa.int32()),
+        *(pa.array([None] * homes + [int(x) for x in (*column[used], *more)], pa.int64()) for column, more in zip(of_ending, extra)),
     ]
-    names = ["context", "customers", "tables", "once", "twice"]
-    return pa.table([pa.array(c.astype(np.int32 if n == "context" else np.int64)) for n, c in zip(names, columns)], names)
+    return pa.table(columns, ["home", "context_home", "contexts", "context_customers", "context_tables", "ending", "customers", "tables", "once", "twice"])
+
+
+def _context_totals(table: pa.Table) -> pa.Table:
+    """For each home that asked, the customers and tables that its contexts have in all homes."""
+    asked = [batches.expand(x, np.uint64) for x in table["contexts"].to_pylist()]
+    contexts, places = np.unique(np.concatenate(asked), return_inverse=True)
+    edges = np.cumsum(list(map(len, asked)))[:-1]
+    columns = {}
+    for name in ("context_customers", "context_tables"):
+        parts = np.concatenate([batches.expand(x, np.int64) for x in table[name].to_pylist()])
+        whole = np.bincount(places, parts, len(contexts)).astype(np.int64)
+        columns[name] = pa.array([batches.squeeze(x) for x in np.split(whole[places], edges)], pa.binary())
+    return pa.table({"home": table["home"], "context_home": table["context_home"], **columns})
 
 
-def _levels(rows: list) -> tuple[restaurants.Level, restaurants.Level, int, int]:
-    customers, tables = np.zeros(CONTEXTS), np.zeros(CONTEXTS)
-    once = twice = root_once = root_twice = n_tokens = n_words = 0
+def _levels(rows: list) -> tuple[float, restaurants.Level, restaurants.Level, int, int]:
+    """The discount of the contexts' restaurants, the levels above them, and the numbers of tokens and words."""
+    customers, tables = np.zeros(ENDINGS), np.zeros(ENDINGS)
+    once = twice = 0
     for row in rows:
-        if row.context < 0:
-            n_tokens, n_words, root_once, root_twice = row.customers, row.tables, row.once, row.twice
+        if row.ending == _ROOT:
+            top = row
+        elif row.ending == _PAIRS:
+            pairs = row
         else:
-            customers[row.context], tables[row.context] = row.customers, row.tables
+            customers[row.ending], tables[row.ending] = row.customers, row.tables
             once, twice = once + row.once, twice + row.twice
+    if not rows:
+        return 0.5, restaurants.Level(customers, tables, 0.5), restaurants.Level(np.zeros(1), np.zeros(1), 0.5), 0, 0
 
     def share(a: int, b: int) -> float:
         return min(0.95, max(0.05, a / (a + 2 * b))) if a else 0.5
 
     return (
+        share(pairs.once, pairs.twice),
         restaurants.Level(customers, tables, share(once, twice)),
-        restaurants.Level(np.array([tables.sum()]), np.array([n_words]), share(root_once, root_twice)),
-        n_tokens,
-        n_words,
+        restaurants.Level(np.array([tables.sum()]), np.array([top.tables]), share(top.once, top.twice)),
+        top.customers,
+        top.tables,
     )
 
 
-def _probabilities(table: pa.Table, level: restaurants.Level, root: restaurants.Level) -> pa.Table:
+def _probabilities(
+    table: pa.Table, totals: pa.Table, homes: int, discount: float, shared: restaurants.Level, root: restaurants.Level
+) -> pa.Table:
     """For each slice, the log10 probability of its pairs and how often each pair's word was learned."""
-    word, context, counts, places, sizes, n_words = _gathered(table)
+    pairs, word, contexts, places, sizes = _gathered(table)
     home = table["home"][0].as_py()
-    _, chances = restaurants.sample(counts, word, context, n_words, level, root, home)
+    order, _ = _context_order(contexts, homes)
+    totals = totals.sort_by("context_home")
+    whole = np.empty((2, len(contexts)))
+    for row, name in zip(whole, ("context_customers", "context_tables")):
+        row[order] = np.concatenate([batches.expand(x, np.int64) for x in totals[name].to_pylist()])
+    _, _, chances = restaurants.sample(pairs, restaurants.Level(*whole, discount), shared, root, home)
     edges = np.cumsum(sizes)[:-1]
     logs = np.split(np.log10(chances).astype(np.float32)[places], edges)
-    known = np.split(np.bincount(word, counts, n_words).astype(np.int64)[word][places], edges)  # equal for a word's pairs
+    known = np.split(np.bincount(word, pairs.counts, pairs.n_words).astype(np.int64)[word][places], edges)  # equal for a word's pairs
     return pa.table(
         [table["slice"], pa.array([home] * len(sizes), pa.int32()), pa.array(list(map(batches.squeeze, logs)), pa.binary()), pa.array(list(map(batches.squeeze, known)), pa.binary())],
         ["slice", "home", "chances", "counts"],

@@ -1,4 +1,4 @@
-"""Seating in a two-level Pitman-Yor restaurant hierarchy, for many words at once."""
+"""Seating in a three-level Pitman-Yor restaurant hierarchy, for many words at once."""
 
 from __future__ import annotations
 
@@ -19,6 +19,21 @@ class Level(NamedTuple):
     strength: float = 1.0
 
 
+class Pairs(NamedTuple):
+    """Distinct (word, context) pairs and the (word, parent context) groups that they belong to."""
+
+    counts: np.ndarray
+    contexts: np.ndarray
+    groups: np.ndarray
+    group_words: np.ndarray
+    group_contexts: np.ndarray
+    n_words: int
+
+    def served(self, tables: np.ndarray) -> np.ndarray:
+        """Customers of each group: the tables of its pairs."""
+        return np.bincount(self.groups, tables, len(self.group_words)).astype(np.int64)
+
+
 def discount(counts: np.ndarray) -> float:
     """The share by which words seen once outweigh those seen twice sets the discount."""
     once, twice = int((counts == 1).sum()), int((counts == 2).sum())
@@ -46,36 +61,49 @@ def seat(counts: np.ndarray, weight: np.ndarray, d: float, random: np.random.Gen
     return tables, log_weight
 
 
-def sample(
-    counts: np.ndarray, words: np.ndarray, contexts: np.ndarray, n_words: int, level: Level, root: Level, seed: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Tables of each (word, context) pair after the last sweep, and the pairs' averaged probabilities.
+def sample(pairs: Pairs, own: Level, shared: Level, root: Level, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Tables of each pair and of each group after the last sweep, and the pairs' averaged probabilities.
 
-    Every sweep takes all customers of a pair out of their restaurant and seats them again,
-    given the tables that the word has in the root restaurant; the new seating is taken with
-    the chance that corrects for seating them one after another. The root's own dishes come
-    from an unbounded supply, so each word has one table there. The probabilities are
-    averaged over the last ``SAMPLES`` sweeps. Words never seen share the chance of a new dish.
+    Every table of a pair is a customer of its group's restaurant, and every table there one of the
+    root's. Every sweep takes all customers of a pair out of their restaurant and seats them again,
+    given the seating above; the new seating is taken with the chance that corrects for seating them
+    one after another. Then the groups are seated again in the same way; one whose customers changed
+    always takes its new seating. The root's own dishes come from an unbounded supply, so each word
+    has one table there. The probabilities are averaged over the last ``SAMPLES`` sweeps. Words never
+    seen share the chance of a new dish.
     """
     random = np.random.default_rng(seed)
-    d, d0 = level.discount, root.discount
-    restaurant = level.strength + d * level.tables[contexts]
-    customers = level.strength + level.customers[contexts]
+    opening = own.strength + own.discount * own.tables[pairs.contexts]
+    customers = own.strength + own.customers[pairs.contexts]
+    group_opening = shared.strength + shared.discount * shared.tables[pairs.group_contexts]
+    group_customers = shared.strength + shared.customers[pairs.group_contexts]
     root_total = root.strength + root.customers[0]
-    unseen = (root.strength + d0 * root.tables[0]) / root_total
+    unseen = (root.strength + root.discount * root.tables[0]) / root_total
+
+    def above(group_tables: np.ndarray) -> np.ndarray:
+        served = np.bincount(pairs.group_words, group_tables, pairs.n_words)
+        return np.where(served > 0, (served - root.discount) / root_total, unseen)[pairs.group_words]
+
+    def parent() -> np.ndarray:
+        return ((served - shared.discount * group_tables + group_opening * above(group_tables)) / group_customers)[pairs.groups]
 
-    def parent(tables: np.ndarray) -> np.ndarray:
-        served = np.bincount(words, tables, n_words)
-        return np.where(served > 0, (served - d0) / root_total, unseen)[words]
+    def taken(proposed: np.ndarray, last: np.ndarray) -> np.ndarray:
+        return np.log(random.uniform(size=len(last))) < proposed - np.where(np.isinf(last), -np.inf, last)
 
-    tables = np.minimum(counts, 1)
-    log_weight = np.full(len(counts), np.inf)
-    total = np.zeros(len(counts))
+    tables = np.minimum(pairs.counts, 1)
+    many = np.flatnonzero(pairs.counts > 1)  # a single customer has one table, and most pairs have one
+    served = pairs.served(tables)
+    group_tables = np.minimum(served, 1)
+    weight, group_weight = np.full(len(many), np.inf), np.full(len(served), np.inf)
+    total = np.zeros(len(tables))
     for sweep in range(SWEEPS):
-        above = parent(tables)
-        proposed, proposed_weight = seat(counts, restaurant * above, d, random)
-        taken = np.log(random.uniform(size=len(counts))) < proposed_weight - np.where(np.isinf(log_weight), -np.inf, log_weight)
-        tables, log_weight = np.where(taken, proposed, tables), np.where(taken, proposed_weight, log_weight)
+        seated, new_weight = seat(pairs.counts[many], (opening * parent())[many], own.discount, random)
+        take = taken(new_weight, weight)
+        tables[many[take]], weight[take] = seated[take], new_weight[take]
+        before, served = served, pairs.served(tables)
+        seated, new_weight = seat(served, group_opening * above(group_tables), shared.discount, random)
+        take = taken(new_weight, group_weight) | (served != before)
+        group_tables, group_weight = np.where(take, seated, group_tables), np.where(take, new_weight, group_weight)
         if sweep >= SWEEPS - SAMPLES:
-            total += (counts - d * tables + restaurant * parent(tables)) / customers
-    return tables, total / SAMPLES
+            total += (pairs.counts - own.discount * tables + opening * parent()) / customers
+    return tables, group_tables, total / SAMPLES

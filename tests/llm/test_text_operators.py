@@ -135,6 +135,20 @@ def test_model_counts_and_held_out_gain(spark):
     assert sum(r.score for r in held_out) > 0.75 * sum(r.base_score for r in held_out)
 
 
+def test_model_learns_which_word_follows_which(spark, monkeypatch):
+    rng = random.Random(8)
+    names = [f"w{i}same" for i in range(60)]
+    texts = []
+    for _ in range(400):
+        at = rng.randrange(60)
+        texts.append(" ".join(names[(at + i * 7) % 60] for i in range(30)))
+    for documents_at_home in (language_model.HOME_DOCUMENTS, 50):
+        monkeypatch.setattr(language_model, "HOME_DOCUMENTS", documents_at_home)
+        rows = language_model.score_texts(documents(spark, texts + ["alone"]), language_model.F.col("doc_id") % 5 != 0).collect()
+        held_out = [r for r in rows if not r.learned and r.n_tokens > 5]
+        assert len(rows) == 401 and sum(r.score for r in held_out) > 0.3 * sum(r.base_score for r in held_out)
+
+
 def test_quality_is_learned_and_odd_texts_are_scored(spark):
     rng = random.Random(7)
     good = [" ".join("".join(rng.choices("etaoinshr", k=5)) for _ in range(80)) + "." for _ in range(200)]
