@@ -54,7 +54,8 @@ def search(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: np
     """Query ids, neighbours and exact scores, ``k`` a query at most.
 
     Vectors get one more component that lifts them all to the same length, and queries are
-    scaled to it; then the largest inner product has the smallest distance.
+    scaled to it; then the largest inner product has the smallest distance. A query that has found
+    too few vectors goes on to less likely buckets, and in the end to all vectors.
     """
     if not len(ids) or not len(query_ids):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
@@ -62,20 +63,30 @@ def search(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: np
     top = norms.max()
     lifted = np.column_stack([rows, np.sqrt(np.maximum(top**2 - norms**2, 0))]) / top
     asked = np.column_stack([queries / np.linalg.norm(queries, axis=1, keepdims=True), np.zeros(len(queries))])
-    marked = np.zeros((len(queries), len(rows)), bool)
     random = np.random.default_rng(11)
+    tables = []
     for _ in range(TABLES):
         directions = random.normal(size=(lifted.shape[1], PROJECTIONS)) / WIDTH
         shift = random.uniform(size=PROJECTIONS)
         base = random.integers(1, 1 << 62, PROJECTIONS) | 1
         keys = np.floor(lifted @ directions + shift).astype(np.int64) @ base
         order = np.argsort(keys, kind="stable")
-        probes = _probes(asked @ directions + shift, base)
-        low = np.searchsorted(keys[order], probes, "left").ravel()
-        size = np.searchsorted(keys[order], probes, "right").ravel() - low
-        hit = np.flatnonzero(size)
-        spread = np.arange(size[hit].sum()) + np.repeat(low[hit] - np.cumsum(size[hit]) + size[hit], size[hit])
-        marked[np.repeat(hit // probes.shape[1], size[hit]), order[spread]] = True
+        tables.append((asked @ directions + shift, base, keys[order], order))
+    marked = np.zeros((len(queries), len(rows)), bool)
+    others = ids != query_ids[:, None]
+    wanted = np.minimum(k, others.sum(1))
+    short, most = np.flatnonzero(wanted), PROBES
+    while len(short) and most <= _HALF_PROBES**2:
+        for places, base, keys, order in tables:
+            probes = _probes(places[short], base, most)
+            low = np.searchsorted(keys, probes, "left").ravel()
+            size = np.searchsorted(keys, probes, "right").ravel() - low
+            hit = np.flatnonzero(size)
+            spread = np.arange(size[hit].sum()) + np.repeat(low[hit] - np.cumsum(size[hit]) + size[hit], size[hit])
+            marked[short[np.repeat(hit // probes.shape[1], size[hit])], order[spread]] = True
+        short = short[(marked[short] & others[short]).sum(1) < wanted[short]]
+        most *= 8
+    marked[short] = True
     out = []
     for query, vector, near in zip(query_ids, queries, marked):
         near = np.flatnonzero(near & (ids != query))
@@ -88,8 +99,8 @@ def search(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: np
     return tuple(np.concatenate(column) for column in zip(*out))
 
 
-def _probes(places: np.ndarray, base: np.ndarray) -> np.ndarray:
-    """Keys of the ``PROBES`` buckets in which a near vector most likely lies, for each query.
+def _probes(places: np.ndarray, base: np.ndarray, most: int) -> np.ndarray:
+    """Keys of the ``most`` buckets in which a near vector most likely lies, for each query.
 
     The difference of two projections is normal, so a neighbour's chance to fall some steps
     aside is known for each projection, and the chances multiply. The likeliest
@@ -111,7 +122,7 @@ def _probes(places: np.ndarray, base: np.ndarray) -> np.ndarray:
         halves.append((total, key))
     (a, first), (b, second) = halves
     total = (a[:, :, None] + b[:, None]).reshape(len(places), -1)
-    _, key = _likeliest(total, (first[:, :, None] + second[:, None]).reshape(len(places), -1), PROBES)
+    _, key = _likeliest(total, (first[:, :, None] + second[:, None]).reshape(len(places), -1), most)
     return key + (np.floor(places).astype(np.int64) @ base)[:, None]
 
 

@@ -38,6 +38,15 @@ def test_nearest_finds_most_neighbours_with_exact_scores(spark):
     assert all(hits == sorted(hits) for hits in by_query.values())
 
 
+def test_small_tables_give_full_lists():
+    for n in (1, 2, 20, 21, 60):
+        rows = np.random.default_rng(n).normal(size=(n, 24))
+        rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+        rows[n // 2 :] *= -1
+        queries, _, _ = nearest.search(np.arange(n), rows, np.arange(n), rows, 20)
+        assert np.bincount(queries.astype(int), minlength=n).tolist() == [min(20, n - 1)] * n
+
+
 def test_vector_links_equal_brute_force(spark):
     rows = vectors(2).astype(float)
     label = np.array([-i - 1 if i % 50 == 7 else i % 3 for i in range(len(rows))])
