@@ -15,6 +15,7 @@ from tablesync.llm.vectors import matrix, with_vectors
 NEIGHBOURS = 20
 TABLES, PROJECTIONS, WIDTH, PROBES = 8, 6, 1.6, 80
 EXPECTED_DISTANCE = 1.05
+LENGTH_GROUPS = 2  # for each halving of the length
 INDEX_ROWS, QUERY_ROWS = 16_384, 128
 _STEPS = np.arange(-2, 3)
 _HALF_PROBES = 96
@@ -53,16 +54,41 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS) -> DataFr
 def search(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query ids, neighbours and exact scores, ``k`` a query at most.
 
-    Vectors get one more component that lifts them all to the same length, and queries are
-    scaled to it; then the largest inner product has the smallest distance. A query that has found
-    too few vectors goes on to less likely buckets, and in the end to all vectors.
+    Vectors of like length are searched together, so that a few long ones do not push all
+    others to one distance from every query.
     """
     if not len(ids) or not len(query_ids):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
     norms = np.linalg.norm(rows, axis=1)
+    group = np.floor(LENGTH_GROUPS * np.log2(norms.max() / norms)).astype(int)
+    units = queries / np.linalg.norm(queries, axis=1, keepdims=True)
+    marked = np.zeros((len(queries), len(rows)), bool)
+    for members in np.split(np.argsort(group, kind="stable"), np.flatnonzero(np.diff(np.sort(group))) + 1):
+        marked[:, members] = _near(rows[members], norms[members], units, ids[members] != query_ids[:, None], k)
+    out = []
+    for query, vector, near in zip(query_ids, queries, marked):
+        near = np.flatnonzero(near & (ids != query))
+        score = rows[near] @ vector
+        if len(near) > k:
+            least = np.partition(score, len(score) - k)[-k]
+            near, score = near[score >= least], score[score >= least]
+        best = np.lexsort((ids[near], -score))[:k]
+        out.append((np.full(len(best), query), ids[near[best]], score[best]))
+    return tuple(np.concatenate(column) for column in zip(*out))
+
+
+def _near(rows: np.ndarray, norms: np.ndarray, units: np.ndarray, others: np.ndarray, k: int) -> np.ndarray:
+    """For each query, which rows its buckets hold: ``k`` of the ``others`` at least, if there are as many.
+
+    Vectors get one more component that lifts them all to the length of the longest, and all are
+    scaled to length one; then the largest inner product has the smallest distance. A query that
+    has found too few vectors goes on to less likely buckets, and in the end to all vectors.
+    """
+    if len(rows) <= k:
+        return np.ones(others.shape, bool)
     top = norms.max()
     lifted = np.column_stack([rows, np.sqrt(np.maximum(top**2 - norms**2, 0))]) / top
-    asked = np.column_stack([queries / np.linalg.norm(queries, axis=1, keepdims=True), np.zeros(len(queries))])
+    asked = np.column_stack([units, np.zeros(len(units))])
     random = np.random.default_rng(11)
     tables = []
     for _ in range(TABLES):
@@ -72,8 +98,7 @@ def search(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: np
         keys = np.floor(lifted @ directions + shift).astype(np.int64) @ base
         order = np.argsort(keys, kind="stable")
         tables.append((asked @ directions + shift, base, keys[order], order))
-    marked = np.zeros((len(queries), len(rows)), bool)
-    others = ids != query_ids[:, None]
+    marked = np.zeros(others.shape, bool)
     wanted = np.minimum(k, others.sum(1))
     short, most = np.flatnonzero(wanted), PROBES
     while len(short) and most <= _HALF_PROBES**2:
@@ -87,16 +112,7 @@ def search(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: np
         short = short[(marked[short] & others[short]).sum(1) < wanted[short]]
         most *= 8
     marked[short] = True
-    out = []
-    for query, vector, near in zip(query_ids, queries, marked):
-        near = np.flatnonzero(near & (ids != query))
-        score = rows[near] @ vector
-        if len(near) > k:
-            least = np.partition(score, len(score) - k)[-k]
-            near, score = near[score >= least], score[score >= least]
-        best = np.lexsort((ids[near], -score))[:k]
-        out.append((np.full(len(best), query), ids[near[best]], score[best]))
-    return tuple(np.concatenate(column) for column in zip(*out))
+    return marked
 
 
 def _probes(places: np.ndarray, base: np.ndarray, most: int) -> np.ndarray:

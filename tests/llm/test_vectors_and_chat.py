@@ -47,6 +47,19 @@ def test_small_tables_give_full_lists():
         assert np.bincount(queries.astype(int), minlength=n).tolist() == [min(20, n - 1)] * n
 
 
+def test_long_vectors_do_not_hide_the_others():
+    rng = np.random.default_rng(4)
+    rows = np.repeat(rng.normal(size=(300, 24)), 20, axis=0) + rng.normal(size=(6000, 24)) * 0.7
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    rows[0] *= 10
+    asked = np.arange(10, 6000, 40)
+    queries, found, _ = nearest.search(np.arange(6000), rows, asked, rows[asked], 10)
+    exact = rows[asked] @ rows.T
+    exact[np.arange(len(asked)), asked] = -np.inf
+    want = {(int(q), int(v)) for q, row in zip(asked, exact) for v in np.argsort(-row)[:10]}
+    assert len(want & set(zip(queries.tolist(), found.tolist()))) >= 0.9 * len(want)
+
+
 def test_vector_links_equal_brute_force(spark):
     rows = vectors(2).astype(float)
     label = np.array([-i - 1 if i % 50 == 7 else i % 3 for i in range(len(rows))])
