@@ -18,13 +18,18 @@ ROUNDS = 8
 # What is replaced. A value starts where no word goes on, so that most positions of a text are
 # passed at once; a name before an @ has at most 64 characters.
 EMAIL = r"[\w.%+-]{1,64}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
-SECRET = r"(?:password|passwd|token|secret|api_key)\s{0,3}[=:]\s{0,3}[\"']?[\w+/.-]{6,}+|AKIA[A-Z0-9]{16}(?!\w)"
-DATE = r"(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})(?![\w/-]|\.\d)"
+SECRET = r"(?i:password|passwd|token|secret|api_key)\s{0,3}[=:]\s{0,3}[\"']?[\w+/.-]{6,}+|AKIA[A-Z0-9]{16}(?!\w)"
+DAY = r"(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})"
+DATE = rf"{DAY}(?:(?=T\d|[/-]{DAY})|(?![\w/-]|\.\d))"
+INTERVAL_START = rf"(?:{DAY}|T\d\d[\d:.+-]{{0,24}})[/-]"
 ADDRESS = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)"
 SOCIAL = r"\d{3}-\d{2}-\d{4}(?![\w-]|\.\d)"
-PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3}[ .-]?\d{4}(?![\w-]|\.\d)|\+\d{8,15}(?!\w)"
+PHONE = (
+    r"(?:\+\d{1,3}[ .-]?|1[.-])?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3}[ .-]?\d{4}(?![\w-]|\.\d)"
+    r"|\+\d(?:[ ./()-]{0,2}\d){7,14}(?!\d)"  # other countries group their digits in many ways
+)
 CARD = r"\d(?:[ -]?\d){12,18}(?![\w-]|\.\d)"
-PRIVATE = rf"(?<!\w)(?:{EMAIL}|{SECRET}|(?=[\d+(])(?<!\d[./-])(?:{DATE}|{ADDRESS}|{SOCIAL}|{PHONE}|{CARD}))"
+PRIVATE = rf"(?<!\w)(?:{EMAIL}|{SECRET}|(?=[\d+(])(?:(?<!\d[./-])(?:{DATE}|{ADDRESS}|{SOCIAL}|{PHONE}|{CARD})|(?<={INTERVAL_START}){DATE}))"
 
 # 1900-01-01 to 2099-12-31 are 17 * 4297 days.
 _FIRST_DAY, _WEEKS, _SLOTS = "1900-01-01", 17, 4297

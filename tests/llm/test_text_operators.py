@@ -178,6 +178,28 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert found[5:] == texts[5:]
 
 
+def test_pseudonyms_replace_all_common_forms(spark):
+    # Made up for the test: no number, date or password here is anyone's.
+    values = [
+        ["+44 20 7946 0958"], ["+33 1 23 45 67 89"], ["+49 30 12345678"], ["+49 (0)30/1234-5678"], ["1-800-555-1234"], ["+4915112345678"],
+        ["2024-03-05", "T10:00"], ["2024-03-05", "/", "2024-04-10"], ["2024-03-05", "T10:00/", "2024-04-10", "T11:30"], ["05.03.2024", "-", "10.04.2024"],
+        ["API_KEY=", "q8Zr71LmW0"], ["Password: ", "hunter2hunter"], ["token=", "abcdef123456"],
+    ]
+    kept = {"T10:00", "/", "T10:00/", "T11:30", "-", "API_KEY=", "Password: ", "token="}
+    unchanged = ["v1.2-800-55", "5/2024", "a+b", "+1 234", "2024-03-05/index", "T10:00"]
+    texts = [f"see {''.join(parts)}, then" for parts in values] + unchanged
+    found = [r.text for r in pseudonyms.pseudonymise(documents(spark, texts), "key").orderBy("doc_id").collect()]
+    for parts, new in zip(values, found):
+        at = len("see ")
+        assert new.startswith("see ") and new.endswith(", then")
+        for part in parts:
+            other = new[at : at + len(part)]
+            assert (other == part) == (part in kept), (parts, new)
+            assert re.sub("[a-z]", "a", re.sub("[A-Z]", "A", re.sub(r"\d", "9", part))) == re.sub("[a-z]", "a", re.sub("[A-Z]", "A", re.sub(r"\d", "9", other)))
+            at += len(part)
+    assert found[len(values) :] == unchanged
+
+
 def test_pipeline_stages_take_odd_and_empty_tables(spark, tmp_path):
     docs = documents(spark, ["same text for two of them"] * 2 + ODD_TEXTS).withColumn("score", packing.F.lit("kept"))
     for table in (docs, docs.limit(0)):
