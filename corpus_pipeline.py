@@ -1,7 +1,7 @@
 """Turn raw documents into packed training sequences, stage by stage.
 
 Each stage takes the documents that the one before it kept. All but the last return the
-columns of ``documents``. Rows that repeat an id are judged alike: all stay or all go.
+columns of ``documents``. Each row is judged by itself, also where an id is repeated or null.
 """
 
 from __future__ import annotations
@@ -12,16 +12,23 @@ from pyspark.sql import functions as F
 from tablesync.llm import near_text, packing, pseudonyms, quality
 from tablesync.llm.store import read, saved
 
+ROW = "_row_number"
+
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose text the quality classifier scores below one half."""
-    scores = quality.classify(docs, read(spark, sf_dir, "labels"), F.lit(True))
-    return _without(docs, scores.where("score < 0.5"))
+    rows = _numbered(docs)
+    scores = quality.classify(rows, read(spark, sf_dir, "labels"), F.lit(True), ROW)
+    return rows.join(scores.where("score < 0.5").select(ROW), ROW, "left_anti").select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near-duplicate texts, keep the document with the smallest id."""
-    return _without(docs, near_text.near_duplicates(docs).where("doc_id <> component_id"))
+    rows = _numbered(docs)
+    groups = near_text.near_duplicates(rows, id_column=ROW).select(F.col("doc_id").alias(ROW), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
+    first = groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select(f"first.{ROW}"), ROW, "left_semi").select(*docs.columns)
 
 
 def replace_private_values(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,9 +49,9 @@ STAGES = [
 ]
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    gone = dropped.select(F.col("doc_id").alias("_dropped_id")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["_dropped_id"], "left_anti")
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row, written once so that every reader sees the same numbers."""
+    return saved(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:

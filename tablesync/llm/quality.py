@@ -35,16 +35,18 @@ class Model(NamedTuple):
     levels: np.ndarray
 
 
-def statistics(docs: DataFrame) -> DataFrame:
-    """``(doc_id, stats)``: the ``STATISTICS`` of each whole text; a null text counts as empty."""
+def statistics(docs: DataFrame, *keep: str) -> DataFrame:
+    """``(doc_id, stats)`` and the columns to ``keep``: the ``STATISTICS`` of each whole text; a null text counts as empty."""
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches.slices(parts, "text"):
             rows = np.array([_describe(text.encode()) for text in batches.texts(batch, "text").to_pylist()])
             stats = pa.ListArray.from_arrays(pa.array(np.arange(0, rows.size + 1, len(STATISTICS), dtype=np.int32)), pa.array(rows.ravel()))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), stats], ["doc_id", "stats"])
+            yield pa.RecordBatch.from_arrays([batch.column(c) for c in ("doc_id", *keep)] + [stats], ["doc_id", *keep, "stats"])
 
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(run, "doc_id bigint, stats array<double>")
+    kept = "".join(f", {c} {docs.schema[c].dataType.simpleString()}" for c in keep)
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), *keep)
+    return texts.mapInArrow(run, f"doc_id bigint{kept}, stats array<double>")
 
 
 def _describe(text: bytes) -> tuple[float, ...]:
@@ -149,16 +151,16 @@ def _isotonic(levels: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat([b[0] for b in blocks], [b[2] for b in blocks])
 
 
-def classify(docs: DataFrame, labels: DataFrame, learn_from: Column) -> DataFrame:
-    """``(doc_id, score)`` for every row of ``docs``, learning from the labels that ``learn_from`` selects.
+def classify(docs: DataFrame, labels: DataFrame, learn_from: Column, *keep: str) -> DataFrame:
+    """``(doc_id, score)`` and the columns to ``keep`` for every row of ``docs``, learning from the labels that ``learn_from`` selects.
 
     The score is the estimated chance that the text has quality label 1. Rows that repeat an
     id are each scored by their own text; empty and null texts are scored like any other. An
     empty table of labels gives score 1 throughout.
     """
-    stats = saved(statistics(docs), "statistics")
+    stats = saved(statistics(docs, *keep), "statistics")
     known = labels.where(learn_from).select(F.col("doc_id").cast("bigint"), F.col("quality").cast("int"))
-    return score(stats, fit(saved(stats.join(known, "doc_id"), "labelled")))
+    return score(stats, fit(saved(stats.join(known, "doc_id"), "labelled")), *keep)
 
 
 def score_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -200,6 +200,20 @@ def test_pseudonyms_replace_all_common_forms(spark):
     assert found[len(values) :] == unchanged
 
 
+def test_pipeline_judges_rows_that_share_an_id_or_have_none(spark, tmp_path):
+    rng = random.Random(9)
+    good = [" ".join("".join(rng.choices("etaoinshr", k=5)) for _ in range(80)) + "." for _ in range(201)]
+    bad = [" ".join("".join(rng.choices("ETAOIN", k=5)) + "!!" for _ in range(80)) for _ in range(201)]
+    rows = [(i, t) for i, t in enumerate(t for pair in zip(good[1:], bad[1:]) for t in pair)]
+    rows += [(900, good[0]), (900, bad[0]), (None, good[0]), (None, bad[0])]
+    spark.createDataFrame([(i, 1 - i % 2, 0) for i in range(400)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = corpus_pipeline.keep_good_texts(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path))
+    assert sorted(r.text for r in kept.collect()) == sorted(good + good[:1])
+    copies = [(7, good[0]), (7, good[0]), (None, good[0]), (9, good[0]), (None, good[1]), (None, good[1]), (3, good[2])]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(copies, "doc_id long, text string"), str(tmp_path))
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(7, good[0]), (None, good[1]), (3, good[2])} and kept.count() == 3
+
+
 def test_pipeline_stages_take_odd_and_empty_tables(spark, tmp_path):
     docs = documents(spark, ["same text for two of them"] * 2 + ODD_TEXTS).withColumn("score", packing.F.lit("kept"))
     for table in (docs, docs.limit(0)):
