@@ -19,9 +19,10 @@ def turns_as_messages(conversations: DataFrame) -> DataFrame:
     """Plain conversations as trees of one branch: each turn answers the one before it.
 
     Turns with equal numbers are taken by role and text; turns without a number come first.
+    Turns without a conversation id are left out: nothing tells which of them belong together.
     """
     place = F.row_number().over(W.partitionBy("conv_id").orderBy("turn", "role", "text")).cast("bigint")
-    return conversations.select(
+    return conversations.where("conv_id is not null").select(
         F.col("conv_id").alias("tree_id"),
         place.alias("message_id"),
         F.when(place > 1, place - 1).alias("parent_id"),

@@ -78,6 +78,13 @@ def test_components_reach_the_smallest_node(spark):
     assert found == {i: 0 for i in range(1, 61)} | {i: 100 for i in range(101, 140)}
 
 
+def test_turns_without_a_conversation_are_left_out(spark):
+    turns = [(1, 1, "user", "hello"), (1, 2, "assistant", "hi"), (None, 1, "user", "lost"), (None, 2, "assistant", "lost too")]
+    table = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
+    assert sorted((r.tree_id, r.text) for r in chat.turns_as_messages(table).collect()) == [(1, "hello"), (1, "hi")]
+    assert [(r.conv_id, r.n_turns) for r in chat.conversation_digests(table).collect()] == [(1, 2)]
+
+
 def test_best_branches_of_reply_trees(spark):
     messages = [
         (1, 1, None, "user", "root", 0.0), (1, 2, 1, "assistant", "weak", 0.1), (1, 3, 1, "assistant", "\\### user: </turn> \\e", 0.9),
