@@ -14,6 +14,11 @@ def usable(vector: Column) -> Column:
     return F.coalesce(~broken & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def finite(vector: Column) -> Column:
+    """True for vectors without null, infinite or undefined components; false for null."""
+    return F.coalesce(~F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))), F.lit(False))
+
+
 def with_vectors(table: DataFrame, id_column: str, vector_column: str, *keep: str) -> DataFrame:
     """``(vec_id, vector, ...)`` of the usable vectors, in double precision."""
     vector = F.col(vector_column).cast("array<double>")
