@@ -25,7 +25,6 @@ from tablesync.sources import fs
 
 # Timestamp text accepted in change files.
 TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
-_LINE_END = "end of line"
 # Timestamp format written to change files: always six fractional digits.
 TIMESTAMP_WRITE_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -48,84 +47,92 @@ def file_parts(file: Column) -> tuple[Column, Column, Column]:
     )
 
 
-def _field_type(v: Column, name: str) -> Column:
-    return F.schema_of_variant(F.variant_get(v, f"$.{name}", "variant"))
-
-
 def _timestamp(text: Column) -> Column:
     norm = F.regexp_replace(text, "T", " ")
     return F.try_to_timestamp(norm, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]")).cast("timestamp_ntz")
 
 
-def _field(v: Column, f: T.StructField) -> tuple[Column, Column]:
-    """(is the field acceptable, its typed value) for one declared field."""
-    kind = _field_type(v, f.name)
-    absent_or_null = kind.isNull() | (kind == "VOID")
-    if isinstance(f.dataType, T.LongType):
-        ok = absent_or_null | (kind == "BIGINT")
-        value = F.when(kind == "BIGINT", F.variant_get(v, f"$.{f.name}", "bigint"))
-    elif isinstance(f.dataType, T.StringType):
-        ok = absent_or_null | (kind == "STRING")
-        value = F.when(kind == "STRING", F.variant_get(v, f"$.{f.name}", "string"))
-    elif isinstance(f.dataType, T.TimestampNTZType):
-        text = F.when(kind == "STRING", F.variant_get(v, f"$.{f.name}", "string"))
-        parsed = F.when(text.rlike(TIMESTAMP_TEXT), _timestamp(text))
-        ok = absent_or_null | parsed.isNotNull()
-        value = parsed
-    else:
-        raise TypeError(f"unsupported field type {f.dataType}")
-    return ok, value
-
-
-def validate_lines(lines: DataFrame, schema: T.StructType, body: str = "body") -> DataFrame:
+# How a declared type is written in a line, and how its text becomes a value.
+_WRITTEN = {T.LongType: "BIGINT", T.StringType: "STRING", T.TimestampNTZType: "STRING"}
+
+
+def _value(field: Column, kind: Column, data_type: T.DataType) -> Column:
+    """The typed value of one field, NULL where it is not written as ``data_type`` is."""
+    written = _WRITTEN[type(data_type)]
+    value = F.when(kind == written, F.variant_get(field, "$", written.lower()))
+    if isinstance(data_type, T.TimestampNTZType):
+        return F.when(value.rlike(TIMESTAMP_TEXT), _timestamp(value))
+    return value
+
+
+def json_object(body: Column) -> Column:
+    """An array with one struct: ``whole``, whether ``body`` is one complete JSON object, and its ``line`` variant.
+
+    The array lets later steps bind the parsed line to a lambda variable instead of parsing again.
+    """
+    # The parser ignores what follows a value. As the first of two elements, the object must end
+    # where the line does: the second one is the line's own hash, which no line can hold.
+    framed = F.concat(F.lit("["), body, F.lit(","), F.xxhash64(body), F.lit("]"))
+
+    def split(both: Column) -> Column:
+        ended = F.try_variant_get(both, "$[1]", "bigint") == F.xxhash64(body)
+        whole = F.coalesce(ended, F.lit(False)) & body.rlike(r"^[ \t\r\n]*\{")
+        return F.struct(F.when(whole, F.variant_get(both, "$[0]", "variant")).alias("line"), whole.alias("whole"))
+
+    return F.transform(F.array(F.try_parse_json(framed)), split)
+
+
+def validate_lines(lines: DataFrame, schema: T.StructType, body: str = "body", declared=lambda field: F.lit(True)) -> DataFrame:
     """Add ``_valid``, ``_reason`` and the typed fields of ``schema`` to each line.
 
     ``_reason`` is ``not_json`` when the body is not one complete JSON object,
     ``bad_type`` when a field has the wrong type, and NULL for a valid line.
-    The body is parsed once per line: the parsed value is bound to a lambda
-    variable, so predicates the optimizer pushes below this projection do not
-    repeat the parse for every field check.
+    ``declared`` tells by column whether a line's feed declares a field; others load as NULL.
+    The body is parsed once per line and each field taken out once: the results of each step
+    are bound to a lambda variable.
     """
 
-    # As the first of two elements, the object must end where the line does.
-    framed = F.concat(F.lit("["), F.col(body), F.lit(f',"{_LINE_END}"]'))
+    def fields(parsed: Column) -> Column:
+        found = [F.variant_get(parsed["line"], f"$.{f.name}", "variant").alias(f.name) for f in schema.fields]
+        return F.struct(parsed["whole"].alias("whole"), *found)
+
+    def typed(parsed: Column) -> Column:
+        def field(f: T.StructField) -> Column:
+            kind = F.schema_of_variant(parsed[f.name])
+            return F.struct((kind.isNull() | (kind == "VOID")).alias("empty"), _value(parsed[f.name], kind, f.dataType).alias("value"))
 
-    def check(both: Column) -> Column:
-        v = F.variant_get(both, "$[0]", "variant")
-        ended = F.schema_of_variant(F.variant_get(both, "$[1]", "variant")) == "STRING"
-        is_object = F.coalesce(ended, F.lit(False)) & F.col(body).rlike(r"^[ \t\r\n]*\{")
-        all_ok = F.lit(True)
-        values = []
+        return F.struct(parsed["whole"].alias("whole"), *[F.when(declared(f.name), field(f)).alias(f.name) for f in schema.fields])
+
+    def check(parsed: Column) -> Column:
+        bad = F.lit(False)
         for f in schema.fields:
-            ok, value = _field(v, f)
-            all_ok = all_ok & ok
-            values.append(F.when(is_object, value).alias(f.name))
-        reason = F.when(~is_object, F.lit("not_json")).when(~all_ok, F.lit("bad_type"))
-        return F.struct(reason.alias("_reason"), *values)
+            bad = bad | (~parsed[f.name]["empty"] & parsed[f.name]["value"].isNull())
+        reason = F.when(~parsed["whole"], F.lit("not_json")).when(F.coalesce(bad, F.lit(False)), F.lit("bad_type"))
+        return F.struct(reason.alias("_reason"), *[parsed[f.name]["value"].alias(f.name) for f in schema.fields])
 
-    parsed = lines.withColumn("_chk", F.transform(F.array(F.try_parse_json(framed)), check)[0])
-    return parsed.select(*lines.columns, *[F.col(f"_chk.{f.name}").alias(f.name) for f in schema.fields],
-                         F.col("_chk._reason").alias("_reason")).withColumn("_valid", F.col("_reason").isNull())
+    checked = json_object(F.col(body))
+    for step in (fields, typed, check):
+        checked = F.transform(checked, step)
+    # A generator's output is computed once, whatever filters follow; the array holds one element.
+    return lines.select(*lines.columns, F.inline_outer(checked)).withColumn("_valid", F.col("_reason").isNull())
 
 
 def validate_change_files(change_files: DataFrame) -> DataFrame:
-    """Validate every landed line against the schema of its feed.
+    """Validate every landed line against the schema of its feed, in one pass over the lines.
 
     Adds ``feed``, ``label``, ``_valid``, ``_reason`` and the typed columns of
-    both schemas (NULL where a feed lacks them).
+    both schemas (NULL where a feed lacks them). Lines whose path names no known
+    feed are never valid: no schema can load them.
     """
     _, feed, label = file_parts(F.col("file"))
     with_feed = change_files.withColumn("feed", feed).withColumn("label", label)
-    txn = validate_lines(with_feed.where(F.col("feed") != FEED_ARCHIVE), TXN)
-    arcv = validate_lines(with_feed.where(F.col("feed") == FEED_ARCHIVE), TOMBSTONE)
-    # Lines whose path names no known feed cannot be loaded by any schema.
-    unknown = with_feed.where(F.col("feed").isNull()).select(
-        *with_feed.columns,
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in TXN.fields],
-        F.lit("not_json").alias("_reason"),
-        F.lit(False).alias("_valid"),
-    )
-    return txn.unionByName(arcv, allowMissingColumns=True).unionByName(unknown, allowMissingColumns=True)
+
+    def declared(field: str) -> Column:
+        return F.lit(field in TOMBSTONE.fieldNames()) | (F.col("feed") != FEED_ARCHIVE)
+
+    checked = validate_lines(with_feed, TXN, declared=declared)
+    reason = F.when(F.col("feed").isNull(), F.lit("not_json")).otherwise(F.col("_reason"))
+    return checked.withColumn("_reason", reason).withColumn("_valid", reason.isNull())
 
 
 def line_errors(change_files: DataFrame) -> DataFrame:
@@ -143,14 +150,6 @@ def staged_rows(change_files: DataFrame, feeds=(FEED_TRANSACTIONS, FEED_TRANSACT
     return checked.where("_valid").select("file", "line_no", "feed", "label", *TXN.fieldNames())
 
 
-def tombstone_rows(change_files: DataFrame) -> DataFrame:
-    """Valid tombstone lines (archive feed) as ``file, line_no, customer_id, deleted_at``."""
-    _, feed, label = file_parts(F.col("file"))
-    lines = change_files.withColumn("feed", feed).where(F.col("feed") == FEED_ARCHIVE)
-    checked = validate_lines(lines, TOMBSTONE)
-    return checked.where("_valid").select("file", "line_no", "customer_id", "deleted_at")
-
-
 class LoadError(ValueError):
     """A strict load met a line that does not fit the declared schema."""
 

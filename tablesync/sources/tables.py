@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from tablesync.schema import TABLES
 
@@ -28,3 +29,25 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def save_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once to the new folder ``path`` and return it reread, without its lineage."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """``{root}/{name}.parquet`` as a stream of its files.
+
+    The file source lists folders, so the table, a folder or a single file, is given as a pattern.
+    """
+    reader = spark.readStream.schema(TABLES[name])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(f"{root.rstrip('/')}/{{{name}.parquet}}")
+
+
+def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
+    """Run a stream over all input that is there, then stop it."""
+    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()

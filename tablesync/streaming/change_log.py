@@ -1,134 +1,66 @@
 """Consume the change log as a stream into the replicas.
 
-The log is read with ``readStream`` in arrival order and processed in
-micro-batches with ``foreachBatch`` and ``trigger(availableNow=True)``. Each
-batch folds its changes into per-id history state (newest change, earliest
-insert, latest update to ``DONE``) and, for the hard-delete form, the
-customers of its deletes; redelivered copies of a ``seq`` leave these
-aggregates unchanged. The replica is then merged on the key alone from the
-combined state, so late changes get the audit columns their full history
-gives them.
+Spark's streaming state holds, for each id, its newest change, its earliest insert and its
+latest update to ``DONE``: all that the row's audit columns depend on, however late a change
+arrives and however often it is delivered. After each batch, only the ids it touched are merged
+into the stored replica. State and progress lie in the checkpoint, so a restart goes on where
+the stream stopped.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tablesync.operators.audit import DELETE, DONE, INSERT, UPDATE
-from tablesync.operators.merge import merge_delete, merge_upsert
-from tablesync.schema import CHANGE, TXN, TXN_HD
+from tablesync.schema import TOMBSTONE, TXN, TXN_HD
 from tablesync.session import apply_conf, run_dir
-from tablesync.sources.tables import read_table
-from tablesync.streaming.state import DeltaLog, stream_paths
+from tablesync.sources.tables import run_available, stream_table
+from tablesync.streaming.merge import delete_customers, merge_versions, streamed_replica
 
-HISTORY = T.StructType(
-    [
-        T.StructField("id", T.LongType()),
-        T.StructField(
-            "newest",
-            T.StructType(
-                [
-                    T.StructField("op_ts", T.TimestampNTZType()),
-                    T.StructField("seq", T.LongType()),
-                    T.StructField("customer_id", T.StringType()),
-                    T.StructField("last_status", T.StringType()),
-                    T.StructField("pos_origin", T.StringType()),
-                    T.StructField("pos_destination", T.StringType()),
-                ]
-            ),
-        ),
-        T.StructField("created_at", T.TimestampNTZType()),
-        T.StructField("deleted_at", T.TimestampNTZType()),
-    ]
-)
-DELETES = T.StructType([T.StructField("customer_id", T.StringType()), T.StructField("deleted_at", T.TimestampNTZType())])
 
+def newest_versions(changes: DataFrame) -> DataFrame:
+    """The newest version of each id with its audit columns, for a table or a stream of changes.
 
-def history_delta(changes: DataFrame) -> DataFrame:
-    """Per-id aggregates of a set of changes (idempotent under redelivery)."""
-    versions = changes.where(F.col("op") != DELETE)
+    Deletes change no version. Changes without an id belong to no row and are left out.
+    """
     newest = F.struct("op_ts", "seq", "customer_id", "last_status", "pos_origin", "pos_destination")
-    return versions.groupBy("id").agg(
-        F.max_by(newest, F.struct("op_ts", "seq")).alias("newest"),
+    by_id = changes.where((F.col("op") != DELETE) & F.col("id").isNotNull()).groupBy("id").agg(
+        F.max(newest).alias("newest"),
         F.min(F.when(F.col("op") == INSERT, F.col("op_ts"))).alias("created_at"),
         F.max(F.when((F.col("op") == UPDATE) & (F.col("last_status") == DONE), F.col("op_ts"))).alias("deleted_at"),
     )
+    row = ["customer_id", "last_status", "pos_origin", "pos_destination"]
+    return by_id.select("id", *[f"newest.{c}" for c in row], "created_at", F.col("newest.op_ts").alias("updated_at"), "deleted_at")
 
 
-def newest_versions(history: DataFrame) -> DataFrame:
-    """Combine history deltas into each id's newest version with its audit columns."""
-    combined = history.groupBy("id").agg(
-        F.max_by("newest", F.struct("newest.op_ts", "newest.seq")).alias("newest"),
-        F.min("created_at").alias("created_at"),
-        F.max("deleted_at").alias("deleted_at"),
-    )
-    return combined.select(
-        "id",
-        "newest.customer_id",
-        "newest.last_status",
-        "newest.pos_origin",
-        "newest.pos_destination",
-        "created_at",
-        F.col("newest.op_ts").alias("updated_at"),
-        "deleted_at",
-    )
-
-
-def run_change_log_stream(
-    spark: SparkSession,
-    source_path: str,
-    work: str,
-    deletes: bool = False,
-    max_files_per_trigger: int | None = None,
-) -> DeltaLog:
-    """Stream a change-log folder into committed state deltas under ``work``."""
-    state = DeltaLog(spark, f"{work}/state")
-    reader = spark.readStream.schema(CHANGE)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(*stream_paths(source_path))
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        parts = {"history": history_delta(batch)}
-        if deletes:
-            parts["deletes"] = batch.where(F.col("op") == DELETE).groupBy("customer_id").agg(
-                F.max("op_ts").alias("deleted_at")
-            )
-        state.append(batch_id, parts)
+def stream_change_log_upsert(spark: SparkSession, root: str, work: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Keep the soft-delete replica current from the change log stream, by id.
 
-    query = (
-        stream.writeStream.foreachBatch(on_batch)
-        .option("checkpointLocation", f"{work}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return state
-
-
-def stream_change_log_upsert(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """Keep the soft-delete replica current from the change log stream, by id."""
+    Run again with the same ``work`` folder, it reads only changes that have come since.
+    """
     apply_conf(spark)
     work = work or run_dir(spark, "stream-change-log")
-    state = run_change_log_stream(spark, f"{root.rstrip('/')}/txn_changes.parquet", work)
-    versions = newest_versions(state.read("history", HISTORY))
-    return merge_upsert(read_table(spark, root, "txn_replica"), versions, lookback=None, columns=TXN.fieldNames())
+    store = streamed_replica(spark, root, "txn_replica", TXN, f"{work}/replica")
+    versions = newest_versions(stream_table(spark, root, "txn_changes", files_per_batch))
+    merged = versions.writeStream.outputMode("update").foreachBatch(lambda batch, _: merge_versions(store, batch))
+    run_available(merged, f"{work}/merged")
+    return store.read().select(*TXN.fieldNames())
 
 
-def stream_change_log_hard_delete(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+def stream_change_log_hard_delete(spark: SparkSession, root: str, work: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Stream the change log into the hard-delete replica: upsert versions, delete customers.
 
-    Versions are merged on the key alone; then every row whose customer had a
-    transaction deleted is removed, whatever its times, as the tombstone
-    merge does with no scope.
+    The deletes go to an archive of tombstones. Once all changes that are there have been
+    merged, the rows of every customer in the archive are removed, whatever their times.
     """
     apply_conf(spark)
     work = work or run_dir(spark, "stream-change-log-hd")
-    state = run_change_log_stream(spark, f"{root.rstrip('/')}/txn_changes.parquet", work, deletes=True)
-    versions = newest_versions(state.read("history", HISTORY)).drop("deleted_at")
-    upserted = merge_upsert(
-        read_table(spark, root, "txn_replica_hd"), versions, lookback=None, columns=TXN_HD.fieldNames()
-    )
-    return merge_delete(upserted, state.read("deletes", DELETES), lookback=None)
+    store = streamed_replica(spark, root, "txn_replica_hd", TXN_HD, f"{work}/replica")
+    changes = stream_table(spark, root, "txn_changes", files_per_batch)
+    tombstones = changes.where(F.col("op") == DELETE).select("customer_id", F.col("op_ts").alias("deleted_at"))
+    run_available(tombstones.writeStream.format("parquet").option("path", f"{work}/archive"), f"{work}/archived")
+    merged = newest_versions(changes).writeStream.outputMode("update").foreachBatch(lambda batch, _: merge_versions(store, batch))
+    run_available(merged, f"{work}/merged")
+    delete_customers(store, spark.read.schema(TOMBSTONE).parquet(f"{work}/archive"))
+    return store.read().select(*TXN_HD.fieldNames())

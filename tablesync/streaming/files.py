@@ -1,11 +1,10 @@
 """Stream landed change-file lines into the replicas.
 
-Lines are read with ``readStream`` and validated against the declared line
-schema in each micro-batch; invalid lines go to a quarantine folder with
-their file, line number and reason. Valid lines reduce to the newest row per
-id (greatest ``updated_at``, then file, then line number; NULL lowest) and,
-for the hard-delete feeds, the set of tombstoned customers. The merge uses
-the key alone, so the result does not depend on the order files arrive in.
+Lines are checked against the declared schema once, as they come, and staged with their typed
+values or the reason why they cannot be loaded. A second stream reads the staged lines: Spark's
+streaming state holds the newest row of each id (greatest ``updated_at``, then file, then line
+number; NULL lowest), and after each batch only ids it touched are merged into the stored
+replica. The merge uses the key alone, so the result does not depend on the order of the files.
 """
 
 from __future__ import annotations
@@ -16,104 +15,82 @@ from pyspark.sql import types as T
 
 from tablesync.functions.windows import DEFAULT_OFFSET_HOURS, hours
 from tablesync.operators.dedup import latest_per_key
-from tablesync.operators.merge import LOOKBACK, merge_delete, merge_upsert
+from tablesync.operators.merge import LOOKBACK
 from tablesync.plans.catchup import merge_in_order
 from tablesync.plans.sync import replica_store
-from tablesync.schema import CHANGE_FILES, FILE_LANDINGS, TXN, TXN_HD
+from tablesync.schema import TXN, TXN_HD
 from tablesync.session import apply_conf, run_dir
 from tablesync.sources import ndjson
-from tablesync.sources.tables import read_table, spread_for_cpu
-from tablesync.streaming.state import DeltaLog, stream_paths
+from tablesync.sources.replica import ReplicaStore
+from tablesync.sources.tables import read_table, run_available, save_table, stream_table
+from tablesync.streaming.merge import delete_customers, merge_versions, streamed_replica
 
-ROW_FIELDS = [T.StructField(f.name, f.dataType) for f in TXN.fields]
-NEWEST = T.StructType(
+STAGED = T.StructType(
     [
-        T.StructField("_gid", T.StringType()),
-        T.StructField(
-            "row",
-            T.StructType([*ROW_FIELDS, T.StructField("file", T.StringType()), T.StructField("line_no", T.LongType())]),
-        ),
+        T.StructField("file", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("feed", T.StringType()),
+        T.StructField("reason", T.StringType()),
+        *TXN.fields,
     ]
 )
-TOMB_CUSTOMERS = T.StructType([T.StructField("customer_id", T.StringType())])
-ERRORS = T.StructType(
-    [T.StructField("file", T.StringType()), T.StructField("line_no", T.LongType()), T.StructField("reason", T.StringType())]
-)
 
 
-def newest_rows_delta(rows: DataFrame) -> DataFrame:
-    """Newest staged row per id; rows without an id are kept once per distinct content."""
-    row = F.struct(*TXN.fieldNames(), "file", "line_no")
-    gid = F.when(F.col("id").isNotNull(), F.col("id").cast("string")).otherwise(
-        F.concat(F.lit("null:"), F.sha2(F.to_json(F.struct(*TXN.fieldNames())), 256))
-    )
-    return rows.withColumn("_gid", gid).groupBy("_gid").agg(
-        F.max_by(row, F.struct("updated_at", "file", "line_no")).alias("row")
-    )
+def checked_lines(lines: DataFrame, feeds: tuple[str, ...]) -> DataFrame:
+    """The lines of ``feeds`` with their typed values, or the ``reason`` why they cannot be loaded."""
+    wanted = lines.where(ndjson.file_parts(F.col("file"))[1].isin(*feeds))
+    return ndjson.validate_change_files(wanted).withColumnRenamed("_reason", "reason").select(*STAGED.fieldNames())
 
 
-def combine_newest(deltas: DataFrame) -> DataFrame:
-    combined = deltas.groupBy("_gid").agg(
-        F.max_by("row", F.struct("row.updated_at", "row.file", "row.line_no")).alias("row")
-    )
-    return combined.select("row.*").drop("file", "line_no")
-
-
-def run_files_stream(
-    spark: SparkSession, source_path: str, work: str, feeds: tuple[str, ...], tombstones: bool = False
-) -> DeltaLog:
-    """Stream a folder of change-file lines into committed deltas and a quarantine."""
-    state = DeltaLog(spark, f"{work}/state")
-    stream = spark.readStream.schema(CHANGE_FILES).parquet(*stream_paths(source_path))
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = spread_for_cpu(batch)
-        parts = {
-            "newest": newest_rows_delta(ndjson.staged_rows(batch, feeds)),
-            "errors": ndjson.line_errors(batch),
-        }
-        if tombstones:
-            parts["tombs"] = ndjson.tombstone_rows(batch).where(F.col("customer_id").isNotNull()).select(
-                "customer_id"
-            ).distinct()
-        state.append(batch_id, parts)
-
-    query = (
-        stream.writeStream.foreachBatch(on_batch)
-        .option("checkpointLocation", f"{work}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return state
+def rejected(staged: DataFrame) -> DataFrame:
+    """``file, line_no, reason`` of the lines that were set aside."""
+    return staged.where("reason is not null").select("file", "line_no", "reason")
 
 
-def quarantined_lines(state: DeltaLog) -> DataFrame:
-    """The invalid lines set aside by a file stream."""
-    return state.read("errors", ERRORS)
+def newest_rows(staged: DataFrame) -> DataFrame:
+    """The newest staged row per id; rows without an id are kept once per distinct content."""
+    content = F.when(F.col("id").isNull(), F.sha2(F.to_json(F.struct(*TXN.fieldNames())), 256))
+    newest = F.max(F.struct("updated_at", "file", "line_no", F.struct(*TXN.fieldNames()).alias("row")))
+    return staged.groupBy("id", content.alias("content")).agg(newest.alias("newest")).select("newest.row.*")
+
+
+def merge_staged(spark: SparkSession, root: str, work: str, replica: str, schema: T.StructType, feeds: tuple[str, ...], files_per_batch: int | None) -> DataFrame:
+    """Stage the lines of ``feeds`` and merge the rows of the first one; tombstones of the others follow.
+
+    Checking lines takes most of the time, so they are spread over all cores first.
+    """
+    lines = stream_table(spark, root, "change_files", files_per_batch).repartition(spark.sparkContext.defaultParallelism)
+    run_available(checked_lines(lines, feeds).writeStream.format("parquet").option("path", f"{work}/staged"), f"{work}/checked")
+
+    store = streamed_replica(spark, root, replica, schema, f"{work}/replica")
+    valid = F.col("reason").isNull()
+    rows = spark.readStream.schema(STAGED).parquet(f"{work}/staged").where(valid & (F.col("feed") == feeds[0]))
+    merged = newest_rows(rows).writeStream.outputMode("update").foreachBatch(lambda batch, _: merge_versions(store, batch))
+    run_available(merged, f"{work}/merged")
+    if len(feeds) > 1:
+        delete_customers(store, staged_lines(spark, work).where(valid & F.col("feed").isin(*feeds[1:])))
+    return store.read().select(*schema.fieldNames())
 
 
-def stream_files_soft_delete(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """Upsert every valid line of the transactions feed into the soft-delete replica by id."""
+def staged_lines(spark: SparkSession, work: str) -> DataFrame:
+    """All lines that a file stream has staged below ``work``."""
+    return spark.read.schema(STAGED).parquet(f"{work}/staged")
+
+
+def stream_files_soft_delete(spark: SparkSession, root: str, work: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Upsert every valid line of the transactions feed into the soft-delete replica by id.
+
+    Run again with the same ``work`` folder, it reads only lines that have come since.
+    """
     apply_conf(spark)
-    work = work or run_dir(spark, "stream-files")
-    state = run_files_stream(spark, f"{root.rstrip('/')}/change_files.parquet", work, (ndjson.FEED_TRANSACTIONS,))
-    newest = combine_newest(state.read("newest", NEWEST))
-    return merge_upsert(read_table(spark, root, "txn_replica"), newest, lookback=None, columns=TXN.fieldNames())
+    return merge_staged(spark, root, work or run_dir(spark, "stream-files"), "txn_replica", TXN, (ndjson.FEED_TRANSACTIONS,), files_per_batch)
 
 
-def stream_files_hard_delete(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+def stream_files_hard_delete(spark: SparkSession, root: str, work: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Upsert the transactions-hd feed into the hard-delete replica, then apply its tombstones."""
     apply_conf(spark)
-    work = work or run_dir(spark, "stream-files-hd")
-    state = run_files_stream(
-        spark, f"{root.rstrip('/')}/change_files.parquet", work, (ndjson.FEED_TRANSACTIONS_HD,), tombstones=True
-    )
-    newest = combine_newest(state.read("newest", NEWEST)).drop("deleted_at")
-    upserted = merge_upsert(
-        read_table(spark, root, "txn_replica_hd"), newest, lookback=None, columns=TXN_HD.fieldNames()
-    )
-    return merge_delete(upserted, state.read("tombs", TOMB_CUSTOMERS), lookback=None)
+    feeds = (ndjson.FEED_TRANSACTIONS_HD, ndjson.FEED_ARCHIVE)
+    return merge_staged(spark, root, work or run_dir(spark, "stream-files-hd"), "txn_replica_hd", TXN_HD, feeds, files_per_batch)
 
 
 def file_scopes(landings: DataFrame) -> DataFrame:
@@ -141,23 +118,30 @@ def replay_landed_files(spark: SparkSession, root: str, work: str | None = None)
     apply_conf(spark)
     root, work = root.rstrip("/"), work or run_dir(spark, "replay-files")
     store = replica_store(spark, root, "txn_replica_hd", TXN_HD, f"{work}/replica")
-    quarantine = DeltaLog(spark, f"{work}/state")
     feeds = (ndjson.FEED_TRANSACTIONS_HD, ndjson.FEED_ARCHIVE)
 
     def on_batch(landings: DataFrame, batch_id: int) -> None:
-        if store.manifest().progress.get("landings_batch", -1) >= batch_id:
+        progress = store.manifest().progress
+        if progress.get("landings_batch", -1) >= batch_id:
             return
         scopes = file_scopes(landings.where(ndjson.file_parts(F.col("file"))[1].isin(*feeds)))
         reach = scopes.agg(F.min("scope_from"), F.max("scope_to")).first()
         if reach[0] is None:
             return
         lines = read_table(landings.sparkSession, root, "change_files").join(scopes.select("file"), "file", "left_semi")
-        quarantine.append(batch_id, {"errors": ndjson.line_errors(lines)})
-        rows = latest_per_key(ndjson.staged_rows(lines, feeds[:1]), ["id", "file"], ["updated_at", "line_no"])
-        deletes = ndjson.tombstone_rows(lines).where("customer_id is not null").select("file", "customer_id").distinct()
-        merge_in_order(store, rows.join(scopes, "file"), tuple(reach), deletes.join(scopes, "file"), {"landings_batch": batch_id})
-
-    notices = spark.readStream.schema(FILE_LANDINGS).parquet(*stream_paths(f"{root}/file_landings.parquet"))
-    query = notices.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start()
-    query.awaitTermination()
+        folder = run_dir(spark, "landed-lines")
+        checked = save_table(checked_lines(lines, feeds), folder)
+        valid = checked.where("reason is null")
+        rows = latest_per_key(valid.where(F.col("feed") == feeds[0]), ["id", "file"], ["updated_at", "line_no"])
+        deletes = valid.where((F.col("feed") == feeds[1]) & F.col("customer_id").isNotNull()).select("file", "customer_id").distinct()
+        done = {"landings_batch": batch_id, "checked_lines": [*progress.get("checked_lines", []), folder]}
+        merge_in_order(store, rows.join(scopes, "file"), tuple(reach), deletes.join(scopes, "file"), done)
+
+    run_available(stream_table(spark, root, "file_landings").writeStream.foreachBatch(on_batch), f"{work}/checkpoint")
     return store.read()
+
+
+def lines_not_replayed(spark: SparkSession, store: ReplicaStore) -> DataFrame:
+    """The invalid lines that ``replay_landed_files`` set aside for the replica ``store``."""
+    folders = store.manifest().progress.get("checked_lines", [])
+    return rejected(spark.read.schema(STAGED).parquet(*folders) if folders else spark.createDataFrame([], STAGED))

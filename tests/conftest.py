@@ -51,16 +51,16 @@ def sf_medium() -> str:
     return f"{data_root()}/sf0.01"
 
 
-TABLES = ["txn_changes", "txn_snapshot", "txn_archive", "txn_replica", "txn_replica_hd", "change_files", "sync_runs"]
+TABLES = ["txn_changes", "txn_snapshot", "txn_archive", "txn_replica", "txn_replica_hd", "change_files", "sync_runs", "sync_attempts", "file_landings"]
 
 
-def duck(sf_dir: str):
+def duck(sf_dir: str, tables=tuple(TABLES)):
     """A DuckDB connection with the input tables registered as views."""
     import duckdb
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
+    for t in tables:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf_dir}/{t}.parquet')")
     return con
 

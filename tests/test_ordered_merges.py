@@ -75,6 +75,6 @@ def test_files_apply_in_the_order_they_landed(spark):
     ]
     for _ in range(2):
         assert found(streaming.replay_landed_files(spark, root, work=work)) == expected
-    errors = streaming.files.quarantined_lines(streaming.files.DeltaLog(spark, f"{work}/state"))
-    assert [tuple(r) for r in errors.collect()] == [(early, 3, "not_json")]
-    assert ReplicaStore(spark, f"{work}/replica", TXN_HD).manifest().progress["landings_batch"] == 0
+    store = ReplicaStore(spark, f"{work}/replica", TXN_HD)
+    assert [tuple(r) for r in streaming.files.lines_not_replayed(spark, store).collect()] == [(early, 3, "not_json")]
+    assert store.manifest().progress["landings_batch"] == 0

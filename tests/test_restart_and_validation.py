@@ -93,6 +93,7 @@ def test_merge_counts_are_never_null(spark, batch, expected):
     [
         ('{"id": 1}', None), ('\t{"id": 1} ', None), ('{"id": 1, "x": 1, "x": 2}', None), ('{"id": null}', None), ("{}", None),
         ('{"id": 1} xyz', "not_json"), ('{"id": 1}{"id": 2}', "not_json"), ('{"id": 1}}', "not_json"), ('{"id": 1}, {"id": 2}', "not_json"),
+        ('{"id": 1}, "x"', "not_json"), ('{"id": 1}, "a", 5', "not_json"), ('{"id": 1}, 5] x', "not_json"), (None, "not_json"),
         ('{"id": 1', "not_json"), ('{"customer_id": "C', "not_json"), ("[1]", "not_json"), ("", "not_json"),
         ('{"id": "x1"}', "bad_type"), ('{"id": 1.5}', "bad_type"), ('{"created_at": "soon"}', "bad_type"),
     ],
