@@ -54,3 +54,11 @@ def latest_tombstone(tombstones: DataFrame, key: str = "customer_id", version: s
     Keys compare exactly; every distinct key, NULL included, gives one row.
     """
     return tombstones.groupBy(key).agg(F.max(version).alias(version))
+
+
+def histories(changes: DataFrame) -> DataFrame:
+    """Each change once, with all changes of an id in one partition.
+
+    Copies share their ``id`` and ``seq``. Windows over an id need no further shuffle.
+    """
+    return changes.repartition("id").dropDuplicates(["id", "seq"])

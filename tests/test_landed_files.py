@@ -115,3 +115,38 @@ def test_reports_and_loads_agree_on_valid_lines(spark):
         files.load_ndjson(spark, root, lines[0][0])
     add(spark, root, "change_files", [("20241002/transactions-2024100200.json", 1, '{"id": 8, "customer_id": "é \\" \\n"}')])
     assert short(files.load_ndjson(spark, root, "20241002/transactions-2024100200.json")) == [(8, 'é " \n', None)]
+
+
+def test_profile_lists_every_field_and_type(spark):
+    apply_conf(spark)
+    root = tempfile.mkdtemp(prefix="files-")
+    add(spark, root, "change_files", [
+        (SOFT % 1, 1, '{"id": 1, "new": {"a": 1}, "ID": [], "x": 1.5, "x": 1e400}'), (SOFT % 2, 1, '{"id": "1", "new": null, "x": true}'),
+        (SOFT % 3, 1, '{"id": 99999999999999999999999999999999999999999999}'), (SOFT % 3, 2, '{"lost": 1'), (GONE, 1, '{"id": -2, "deleted_at": "soon"}'),
+    ])
+    found = {tuple(r)[:5]: (r.first_file, r.last_file) for r in files.profile_file_fields(spark, root).collect()}
+    soft, gone = "transactions", "transactions-hd-arcv"
+    assert found == {
+        (soft, "id", "number", True, 2): (SOFT % 1, SOFT % 3), (soft, "id", "string", True, 1): (SOFT % 2, SOFT % 2),
+        (soft, "new", "object", False, 1): (SOFT % 1, SOFT % 1), (soft, "new", "null", False, 1): (SOFT % 2, SOFT % 2),
+        (soft, "ID", "array", False, 1): (SOFT % 1, SOFT % 1), (soft, "x", "number", False, 1): (SOFT % 1, SOFT % 1),
+        (soft, "x", "boolean", False, 1): (SOFT % 2, SOFT % 2), (gone, "id", "number", False, 1): (GONE, GONE), (gone, "deleted_at", "string", True, 1): (GONE, GONE),
+    }
+
+
+def test_deliveries_match_notices_with_lines_in_any_order(spark):
+    apply_conf(spark)
+    root, work = tempfile.mkdtemp(prefix="files-"), tempfile.mkdtemp(prefix="work-")
+    at = lambda hour: dt.datetime(2024, 10, 1, hour, 0, 5)
+    manual = "20241001_20241002/transactions-20241001_20241002.json"
+    add(spark, root, "change_files", [(SOFT % 1, 1, "{}"), (SOFT % 1, 2, "broken"), (SOFT % 3, 1, "{}")])
+    add(spark, root, "file_landings", [(SOFT % 2, at(10)), (manual, at(3))])
+    first = {tuple(r) for r in streaming.stream_file_deliveries(spark, root, work).collect()}
+    assert (SOFT % 1, 2, None, None, "unannounced") in first and (SOFT % 2, 0, at(10), 5_000_000, "empty") in first
+    add(spark, root, "file_landings", [(SOFT % 1, at(8))])
+    add(spark, root, "change_files", [(SOFT % 2, 1, "{}"), (SOFT % 1, 3, "{}"), (manual, 1, "{}")])
+    for _ in range(2):
+        assert {tuple(r) for r in streaming.stream_file_deliveries(spark, root, work).collect()} == {
+            (SOFT % 1, 3, at(8), -3_595_000_000, "complete"), (SOFT % 2, 1, at(10), 5_000_000, "complete"),
+            (SOFT % 3, 1, None, None, "unannounced"), (manual, 1, at(3), None, "complete"),
+        }
