@@ -12,21 +12,32 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.llm import batches, restaurants
-from tablesync.llm.store import read, saved
+from tablesync.llm.store import read, saved, saved_by
 
 END = b"\n"  # no word holds white space
 ENDINGS = 1 << 16
 HOME_DOCUMENTS = 8192
 _PARTS = {"words": np.uint64, "contexts": np.uint64, "pairs": np.int64, "pair_counts": np.uint32}
 _DOC_PARTS = {"doc_ids": np.int64, "lengths": np.int64, "places": np.uint32}
-_TOTALS = "ending int, customers bigint, tables bigint, once bigint, twice bigint"
-_ROOT, _PAIRS = -1, -2  # rows of totals that belong to no ending
+_ROOT = -1  # the root's rows among those of the endings
+_NO_ID = np.iinfo(np.int64).min
+LOG_STEPS = 4096  # log10 probabilities of single tokens are rounded to this fraction
+_TOTALS = (
+    "home int, context_home int, contexts binary, totals array<binary>, sample int, ending int, customers bigint, tables bigint, "
+    "once bigint, twice bigint, learned_tokens bigint, learned_words bigint, seatings array<binary>"
+)
+_TOTALS_SCHEMA = pa.schema(
+    [("home", pa.int32()), ("context_home", pa.int32()), ("contexts", pa.binary()), ("totals", pa.list_(pa.binary())), ("sample", pa.int32()), ("ending", pa.int32())]
+    + [(name, pa.int64()) for name in ("customers", "tables", "once", "twice", "learned_tokens", "learned_words")]
+    + [("seatings", pa.list_(pa.binary()))]
+)
 
 
 def score_texts(docs: DataFrame, learns: Column) -> DataFrame:
@@ -36,35 +47,39 @@ def score_texts(docs: DataFrame, learns: Column) -> DataFrame:
     white space and lower-cased in A-Z; every text ends with one more token. ``score`` is the log10
     probability of the text; ``base_score`` is that of a unigram model with one added to each
     count. All words that were not learned count as one event. A null text counts as empty.
+    Repeated rows give a row each, and a null ``doc_id`` stays null.
 
     Texts are read once, in slices. For each slice, every word and the contexts that it has there
-    go to the word's home task, which sees all counts of its words; probabilities come back
-    to the slice, where they are summed by text. A word sends one pair per context and slice,
-    however often the two meet. The words after a context have different homes, so each home
-    sends what it seated there to the context's own home and gets the totals of all back.
+    go to the word's home, where all counts of its words meet. They are stored by home, so that each
+    of three passes reads them without moving them: the first counts what each restaurant holds, the
+    second seats the customers, and the third works out probabilities from the totals of that same
+    seating. The words after a context have different homes, so between passes each home sends
+    what it has there to the context's own home and gets the totals of all back.
     """
     homes = max(1, docs.count() // HOME_DOCUMENTS)
     schema = "slice bigint, home int, " + ", ".join(f"{name} binary" for name in (*_PARTS, *_DOC_PARTS))
     columns = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), F.coalesce(learns, F.lit(False)).alias("learns"))
-    tokens = saved(columns.mapInArrow(lambda parts: _slices(parts, homes), schema), "tokens")
+    tokens = saved_by(columns.mapInArrow(lambda parts: _slices(parts, homes), schema), "home", homes, "tokens")
     sent = tokens.where("home >= 0").select("slice", "home", *_PARTS)
 
-    first = saved(
-        sent.groupBy("home").applyInArrow(
-            lambda table: _totals(table, homes), f"home int, context_home int, contexts binary, context_customers binary, context_tables binary, {_TOTALS}"
+    counted = saved(sent.groupBy("home").applyInArrow(lambda table: _counted(table, homes), _TOTALS), "counts")
+    (shared,), (root,), discount = _levels(counted, 1)
+    whole = _whole(counted)
+    seated = saved(
+        sent.groupBy("home").cogroup(whole.groupBy("home")).applyInArrow(
+            lambda table, totals: _seated(table, totals, homes, discount, shared, root), _TOTALS
         ),
-        "totals",
+        "seatings",
     )
-    rows = first.where("ending is not null").groupBy("ending").agg(*(F.sum(c).alias(c) for c in ("customers", "tables", "once", "twice"))).collect()
-    share, shared, root, n_tokens, n_words = _levels(rows)
-    contexts = first.where("ending is null").select("home", "context_home", "contexts", "context_customers", "context_tables")
-    whole = contexts.groupBy("context_home").applyInArrow(_context_totals, "home int, context_home int, context_customers binary, context_tables binary")
-    scored = sent.groupBy("home").cogroup(whole.groupBy("home")).applyInArrow(
-        lambda table, totals: _probabilities(table, totals, homes, share, shared, root), "slice bigint, home int, chances binary, counts binary"
+    every_shared, every_root, _ = _levels(seated, restaurants.SAMPLES, (shared.discount, root.discount))
+    kept = _whole(seated).unionByName(seated.where("seatings is not null").select("home", "seatings"), allowMissingColumns=True)
+    scored = sent.groupBy("home").cogroup(kept.groupBy("home")).applyInArrow(
+        lambda table, totals: _probabilities(table, totals, homes, discount, every_shared, every_root), "slice bigint, home int, chances binary, counts binary"
     )
     nothing = [F.lit(None).cast("binary").alias(c) for c in ("chances", "counts")]
     texts = tokens.where("home < 0").select("slice", "home", *nothing, *_DOC_PARTS)
     back = scored.select("slice", "home", "chances", "counts", *(F.lit(None).cast("binary").alias(c) for c in _DOC_PARTS))
+    n_tokens, n_words = counted.agg(F.coalesce(F.sum("learned_tokens"), F.lit(0)), F.coalesce(F.sum("learned_words"), F.lit(0))).first()
     summed = texts.union(back).groupBy("slice").applyInArrow(
         lambda table: _sums(table, n_tokens, n_words), "doc_id bigint, learned boolean, n_tokens bigint, n_known bigint, base_score double, score double"
     )
@@ -85,7 +100,7 @@ def _slices(parts: Iterator[pa.RecordBatch], homes: int) -> Iterator[pa.RecordBa
         words, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy()
         hashes = np.fromiter((xxhash.xxh64_intdigest(word) for word in words), np.uint64, len(words))
         endings = np.fromiter((int.from_bytes(word[-2:], "little") for word in words), np.uint64, len(words))
-        keys = endings << np.uint64(48) | hashes >> np.uint64(16)  # a context's key tells its parent
+        keys = endings << np.uint64(32) | hashes >> np.uint64(32)  # a context's key tells its parent
         home = (hashes % np.uint64(homes)).astype(np.int64)
         order = np.lexsort((hashes, home))
         place = np.empty(len(order), np.int64)
@@ -107,10 +122,10 @@ def _slices(parts: Iterator[pa.RecordBatch], homes: int) -> Iterator[pa.RecordBa
         binary = [[batches.squeeze(x.astype(kind)) for x in column] + [None] for kind, column in zip(_PARTS.values(), zip(*sent))]
         learns = np.where(batch.column("learns").to_numpy(zero_copy_only=False).astype(bool), lengths, -lengths)  # the sign tells
         places = places[np.lexsort((places, np.repeat(np.arange(len(lengths)), lengths)))]  # sums need no order
-        own = [batch.column("doc_id").fill_null(0).to_numpy(), learns, places]
+        own = [batch.column("doc_id").fill_null(_NO_ID).to_numpy(), learns, places]
         texts = [[None] * homes + [batches.squeeze(x.astype(kind))] for kind, x in zip(_DOC_PARTS.values(), own)]
         yield pa.RecordBatch.from_arrays(
-            [pa.array([number] * (homes + 1), pa.int64()), pa.array([*range(homes), -1], pa.int32())]
+            [pa.array([number] * (homes + 1), pa.int64()), pa.array([*range(homes), -1 - number % homes], pa.int32())]
             + [pa.array(column, pa.binary()) for column in binary + texts],
             ["slice", "home", *_PARTS, *_DOC_PARTS],
         )
@@ -132,7 +147,7 @@ def _gathered(table: pa.Table) -> tuple[restaurants.Pairs, np.ndarray, np.ndarra
     places = places.astype(np.int32)
     counts = np.bincount(places, np.concatenate(rows.pop("pair_counts")), len(pairs)).astype(np.int64)
     word, context = (x.astype(np.int32) for x in np.divmod(pairs, width))
-    groups, group = np.unique(word * np.int64(ENDINGS) + (contexts >> np.uint64(48)).astype(np.int64)[context], return_inverse=True)
+    groups, group = np.unique(word * np.int64(ENDINGS) + (contexts >> np.uint64(32)).astype(np.int64)[context], return_inverse=True)
     return restaurants.Pairs(counts, context, group.astype(np.int32), groups // ENDINGS, groups % ENDINGS, len(words)), word, contexts, places, sizes
 
 
@@ -143,106 +158,115 @@ def _context_order(contexts: np.ndarray, homes: int) -> tuple[np.ndarray, np.nda
     return order, np.searchsorted(home[order], np.arange(homes + 1))
 
 
-def _totals(table: pa.Table, homes: int) -> pa.Table:
-    """Customers and tables after a first seating, by context for each context's home, and by ending.
-
-    Words are dealt to homes by hash, so the totals that the first seating hangs on are estimated from
-    this home's. A context is known here because of one pair at least; only its others tell how many
-    more there are elsewhere.
-    """
+def _counted(table: pa.Table, homes: int) -> pa.Table:
+    """What the restaurants hold if each dish has one table, by context and by ending, and what was learned."""
     pairs, word, contexts, _, _ = _gathered(table)
-    counts, seen = pairs.counts, pairs.counts > 0
-    by_word = np.bincount(word, counts, pairs.n_words)
-    types = np.bincount(pairs.contexts, seen, len(contexts))
-    customers = np.bincount(pairs.contexts, counts, len(contexts))
-    more = np.where(types > 0, 1 + homes * (types - 1), 0)
-    own = restaurants.Level(customers * more / np.maximum(types, 1), more, restaurants.discount(counts))
-    served = pairs.served(seen)
-    group_seen = served > 0
-    shared = restaurants.Level(
-        homes * np.bincount(pairs.group_contexts, served, ENDINGS), homes * np.bincount(pairs.group_contexts, group_seen, ENDINGS), restaurants.discount(served)
-    )
-    above = np.bincount(pairs.group_words, group_seen, pairs.n_words)
-    root = restaurants.Level(np.array([homes * int(group_seen.sum())]), np.array([homes * int((by_word > 0).sum())]), restaurants.discount(above))
-    home = table["home"][0].as_py()
-    tables, group_tables, _ = restaurants.sample(pairs, own, shared, root, home)
+    tables = np.minimum(pairs.counts, 1)
+    seating = restaurants.Seating(tables, np.minimum(pairs.served(tables), 1))
+    by_word = np.bincount(word, pairs.counts, pairs.n_words)
+    learned = {"learned_tokens": by_word.sum(), "learned_words": (by_word > 0).sum(), "once": (pairs.counts == 1).sum(), "twice": (pairs.counts == 2).sum()}
+    return _sent(table, pairs, contexts, homes, [seating], {name: [int(n)] for name, n in learned.items()})
 
-    served = pairs.served(tables)
-    of_ending = [np.bincount(pairs.group_contexts, x, ENDINGS) for x in (served, group_tables, served == 1, served == 2)]
-    used = np.flatnonzero(of_ending[0])
-    top = np.bincount(pairs.group_words, group_tables, pairs.n_words)
-    extra = [(by_word.sum(), 0), ((by_word > 0).sum(), 0), ((top == 1).sum(), (counts == 1).sum()), ((top == 2).sum(), (counts == 2).sum())]
+
+def _seated(table: pa.Table, totals: pa.Table, homes: int, discount: float, shared: restaurants.Level, root: restaurants.Level) -> pa.Table:
+    """Seat the customers of a home; return the totals of each sampled seating, and the seatings."""
+    pairs, _, contexts, _, _ = _gathered(table)
+    customers, (tables,) = _of_contexts(totals, contexts, homes, 1)
+    samples = restaurants.sample(pairs, restaurants.Level(customers, tables, discount), shared, root, table["home"][0].as_py())
+    blobs = [batches.squeeze(x.astype(np.int64)) for seating in samples for x in seating]
+    return _sent(table, pairs, contexts, homes, samples, {"seatings": [blobs]})
+
+
+def _sent(table: pa.Table, pairs: restaurants.Pairs, contexts: np.ndarray, homes: int, seatings: list[restaurants.Seating], one: dict) -> pa.Table:
+    """Rows for the home of each context, one for each ending and sampled seating, and one with the columns ``one``."""
+    home = table["home"][0].as_py()
     order, edges = _context_order(contexts, homes)
-    sent = [contexts, customers.astype(np.int64), np.bincount(pairs.contexts, tables, len(contexts)).astype(np.int64)]
-    blobs = [[batches.squeeze(x[order][a:b]) for a, b in zip(edges, edges[1:])] for x in sent]
-    rest = len(used) + 2
-    columns = [
-        pa.array([home] * (homes + rest), pa.int32()),
-        pa.array([*range(homes)] + [None] * rest, pa.int32()),
-        *(pa.array(column + [None] * rest, pa.binary()) for column in blobs),
-        pa.array([None] * homes + [*used.tolist(), _ROOT, _PAIRS], pa.int32()),
-        *(pa.array([None] * homes + [int(x) for x in (*column[used], *more)], pa.int64()) for column, more in zip(of_ending, extra)),
+    sums = [np.bincount(pairs.contexts, pairs.counts, len(contexts))] + [np.bincount(pairs.contexts, s.tables, len(contexts)) for s in seatings]
+    cut = [[x[order][a:b] for a, b in zip(edges, edges[1:])] for x in (contexts, *(x.astype(np.int64) for x in sums))]
+    rows = [
+        {"home": home, "context_home": i, "contexts": batches.squeeze(keys), "totals": [batches.squeeze(x) for x in rest]} for i, (keys, *rest) in enumerate(zip(*cut))
     ]
-    return pa.table(columns, ["home", "context_home", "contexts", "context_customers", "context_tables", "ending", "customers", "tables", "once", "twice"])
-
-
-def _context_totals(table: pa.Table) -> pa.Table:
-    """For each home that asked, the customers and tables that its contexts have in all homes."""
-    asked = [batches.expand(x, np.uint64) for x in table["contexts"].to_pylist()]
-    contexts, places = np.unique(np.concatenate(asked), return_inverse=True)
-    edges = np.cumsum(list(map(len, asked)))[:-1]
-    columns = {}
-    for name in ("context_customers", "context_tables"):
-        parts = np.concatenate([batches.expand(x, np.int64) for x in table[name].to_pylist()])
-        whole = np.bincount(places, parts, len(contexts)).astype(np.int64)
-        columns[name] = pa.array([batches.squeeze(x) for x in np.split(whole[places], edges)], pa.binary())
-    return pa.table({"home": table["home"], "context_home": table["context_home"], **columns})
-
-
-def _levels(rows: list) -> tuple[float, restaurants.Level, restaurants.Level, int, int]:
-    """The discount of the contexts' restaurants, the levels above them, and the numbers of tokens and words."""
-    customers, tables = np.zeros(ENDINGS), np.zeros(ENDINGS)
-    once = twice = 0
-    for row in rows:
-        if row.ending == _ROOT:
-            top = row
-        elif row.ending == _PAIRS:
-            pairs = row
-        else:
-            customers[row.ending], tables[row.ending] = row.customers, row.tables
-            once, twice = once + row.once, twice + row.twice
-    if not rows:
-        return 0.5, restaurants.Level(customers, tables, 0.5), restaurants.Level(np.zeros(1), np.zeros(1), 0.5), 0, 0
+    for sample, seating in enumerate(seatings):
+        served = pairs.served(seating.tables)
+        top = np.bincount(pairs.group_words, seating.group_tables, pairs.n_words)
+        by_ending = [np.bincount(pairs.group_contexts, x, ENDINGS).astype(np.int64) for x in (served, seating.group_tables, served == 1, served == 2)]
+        used = np.flatnonzero(by_ending[0])
+        names = ("ending", "customers", "tables", "once", "twice")
+        rows += [{"sample": sample, **dict(zip(names, values))} for values in zip(used.tolist(), *(x[used].tolist() for x in by_ending))]
+        rows.append({"sample": sample, **dict(zip(names, [_ROOT, int(top.sum()), int((top > 0).sum()), int((top == 1).sum()), int((top == 2).sum())]))})
+    rows.append({"home": home, **{name: column[0] for name, column in one.items()}})
+    return pa.Table.from_pylist(rows, _TOTALS_SCHEMA)
+
+
+def _whole(sent: DataFrame) -> DataFrame:
+    """For each home, the totals that its contexts have in all homes."""
+
+    def add(table: pa.Table) -> pa.Table:
+        asked = [batches.expand(x, np.uint64) for x in table["contexts"].to_pylist()]
+        contexts, places = np.unique(np.concatenate(asked), return_inverse=True)
+        edges = np.cumsum(list(map(len, asked)))[:-1]
+        answers = []
+        for parts in zip(*table["totals"].to_pylist()):
+            whole = np.bincount(places, np.concatenate([batches.expand(x, np.int64) for x in parts]), len(contexts)).astype(np.int64)
+            answers.append([batches.squeeze(x) for x in np.split(whole[places], edges)])
+        return pa.table({"home": table["home"], "context_home": table["context_home"], "totals": pa.array(list(zip(*answers)), pa.list_(pa.binary()))})
+
+    rows = sent.where("context_home is not null").select("home", "context_home", "contexts", "totals")
+    return rows.groupBy("context_home").applyInArrow(add, "home int, context_home int, totals array<binary>")
+
+
+def _of_contexts(totals: pa.Table, contexts: np.ndarray, homes: int, samples: int) -> tuple[np.ndarray, np.ndarray]:
+    """The customers of each context, and its tables in each sampled seating."""
+    order, _ = _context_order(contexts, homes)
+    parts = totals.filter(pc.is_valid(totals["context_home"])).sort_by("context_home")["totals"].to_pylist()
+    whole = np.empty((samples + 1, len(contexts)))
+    for row, blobs in zip(whole, zip(*parts)):
+        row[order] = np.concatenate([batches.expand(x, np.int64) for x in blobs])
+    return whole[0], whole[1:]
+
+
+def _levels(sent: DataFrame, samples: int, discounts: tuple[float, float] | None = None) -> tuple[list[restaurants.Level], list[restaurants.Level], float]:
+    """The levels above the contexts in each sampled seating, and the discount of the contexts' restaurants.
+
+    At most one row for each two-byte ending and sample reaches the driver.
+    """
 
     def share(a: int, b: int) -> float:
         return min(0.95, max(0.05, a / (a + 2 * b))) if a else 0.5
 
-    return (
-        share(pairs.once, pairs.twice),
-        restaurants.Level(customers, tables, share(once, twice)),
-        restaurants.Level(np.array([tables.sum()]), np.array([top.tables]), share(top.once, top.twice)),
-        top.customers,
-        top.tables,
-    )
+    totals = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("customers", "tables", "once", "twice")]
+    rows = sent.where("ending is not null").groupBy("sample", "ending").agg(*totals).collect()
+    shared, roots = [], []
+    for sample in range(samples):
+        customers, tables, once, twice = np.zeros((4, ENDINGS))
+        top = (0, 0, 0, 0)
+        for row in rows:
+            if row["sample"] == sample and row["ending"] == _ROOT:
+                top = row[2:]
+            elif row["sample"] == sample:
+                customers[row["ending"]], tables[row["ending"]], once[row["ending"]], twice[row["ending"]] = row[2:]
+        of_shared, of_root = discounts or (share(once.sum(), twice.sum()), share(top[2], top[3]))
+        shared.append(restaurants.Level(customers, tables, of_shared))
+        roots.append(restaurants.Level(np.array([top[0]]), np.array([top[1]]), of_root))
+    pairs = sent.where("ending is null").agg(*totals[2:]).first()
+    return shared, roots, share(*pairs)
 
 
 def _probabilities(
-    table: pa.Table, totals: pa.Table, homes: int, discount: float, shared: restaurants.Level, root: restaurants.Level
+    table: pa.Table, totals: pa.Table, homes: int, discount: float, shared: list[restaurants.Level], roots: list[restaurants.Level]
 ) -> pa.Table:
     """For each slice, the log10 probability of its pairs and how often each pair's word was learned."""
     pairs, word, contexts, places, sizes = _gathered(table)
-    home = table["home"][0].as_py()
-    order, _ = _context_order(contexts, homes)
-    totals = totals.sort_by("context_home")
-    whole = np.empty((2, len(contexts)))
-    for row, name in zip(whole, ("context_customers", "context_tables")):
-        row[order] = np.concatenate([batches.expand(x, np.int64) for x in totals[name].to_pylist()])
-    _, _, chances = restaurants.sample(pairs, restaurants.Level(*whole, discount), shared, root, home)
+    customers, tables = _of_contexts(totals, contexts, homes, len(shared))
+    blobs = [batches.expand(x, np.int64) for x in totals["seatings"].drop_null()[0].as_py()]
+    total = np.zeros(len(pairs.counts))
+    for seating, own, parent, root in zip(zip(blobs[::2], blobs[1::2]), tables, shared, roots):
+        total += restaurants.chances(pairs, restaurants.Seating(*seating), restaurants.Level(customers, own, discount), parent, root)
     edges = np.cumsum(sizes)[:-1]
-    logs = np.split(np.log10(chances).astype(np.float32)[places], edges)
+    logs = np.split(np.rint(np.log10(total / len(shared)) * LOG_STEPS).astype(np.int32)[places], edges)
     known = np.split(np.bincount(word, pairs.counts, pairs.n_words).astype(np.int64)[word][places], edges)  # equal for a word's pairs
     return pa.table(
-        [table["slice"], pa.array([home] * len(sizes), pa.int32()), pa.array(list(map(batches.squeeze, logs)), pa.binary()), pa.array(list(map(batches.squeeze, known)), pa.binary())],
+        [table["slice"], pa.array([table["home"][0].as_py()] * len(sizes), pa.int32()), pa.array(list(map(batches.squeeze, logs)), pa.binary()), pa.array(list(map(batches.squeeze, known)), pa.binary())],
         ["slice", "home", "chances", "counts"],
     )
 
@@ -250,12 +274,12 @@ def _probabilities(
 def _sums(table: pa.Table, n_tokens: int, n_words: int) -> pa.Table:
     rows = sorted(table.to_pylist(), key=lambda row: row["home"])
     ids, lengths, places = (batches.expand(rows[0][name], kind) for name, kind in _DOC_PARTS.items())
-    logs = np.concatenate([batches.expand(row["chances"], np.float32) for row in rows[1:]]).astype(float)[places]
+    logs = np.concatenate([batches.expand(row["chances"], np.int32) for row in rows[1:]])[places] / LOG_STEPS
     counts = np.concatenate([batches.expand(row["counts"], np.int64) for row in rows[1:]])[places]
     starts = np.cumsum(np.abs(lengths)) - np.abs(lengths)
     base = np.log10((counts + 1) / (n_tokens + n_words + 1))
     columns = [ids, lengths > 0, np.abs(lengths), np.add.reduceat((counts > 0).astype(np.int64), starts), np.add.reduceat(base, starts), np.add.reduceat(logs, starts)]
-    return pa.table([pa.array(c) for c in columns], ["doc_id", "learned", "n_tokens", "n_known", "base_score", "score"])
+    return pa.table([pa.array(ids, mask=ids == _NO_ID), *(pa.array(c) for c in columns[1:])], ["doc_id", "learned", "n_tokens", "n_known", "base_score", "score"])
 
 
 def score_corpus(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -34,12 +34,6 @@ class Pairs(NamedTuple):
         return np.bincount(self.groups, tables, len(self.group_words)).astype(np.int64)
 
 
-def discount(counts: np.ndarray) -> float:
-    """The share by which words seen once outweigh those seen twice sets the discount."""
-    once, twice = int((counts == 1).sum()), int((counts == 2).sum())
-    return min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.5
-
-
 def seat(counts: np.ndarray, weight: np.ndarray, d: float, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
     """Seat ``counts[i]`` customers for dish ``i`` afresh; return their tables and the log weight of each seating.
 
@@ -61,31 +55,25 @@ def seat(counts: np.ndarray, weight: np.ndarray, d: float, random: np.random.Gen
     return tables, log_weight
 
 
-def sample(pairs: Pairs, own: Level, shared: Level, root: Level, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Tables of each pair and of each group after the last sweep, and the pairs' averaged probabilities.
+class Seating(NamedTuple):
+    """Tables of each pair, which are the customers of its group's restaurant, and of each group, which are those of the root."""
+
+    tables: np.ndarray
+    group_tables: np.ndarray
+
 
-    Every table of a pair is a customer of its group's restaurant, and every table there one of the
-    root's. Every sweep takes all customers of a pair out of their restaurant and seats them again,
+def sample(pairs: Pairs, own: Level, shared: Level, root: Level, seed: int) -> list[Seating]:
+    """The seatings after each of the last ``SAMPLES`` sweeps.
+
+    Every sweep takes all customers of a pair out of their restaurant and seats them again,
     given the seating above; the new seating is taken with the chance that corrects for seating them
     one after another. Then the groups are seated again in the same way; one whose customers changed
     always takes its new seating. The root's own dishes come from an unbounded supply, so each word
-    has one table there. The probabilities are averaged over the last ``SAMPLES`` sweeps. Words never
-    seen share the chance of a new dish.
+    has one table there.
     """
     random = np.random.default_rng(seed)
     opening = own.strength + own.discount * own.tables[pairs.contexts]
-    customers = own.strength + own.customers[pairs.contexts]
     group_opening = shared.strength + shared.discount * shared.tables[pairs.group_contexts]
-    group_customers = shared.strength + shared.customers[pairs.group_contexts]
-    root_total = root.strength + root.customers[0]
-    unseen = (root.strength + root.discount * root.tables[0]) / root_total
-
-    def above(group_tables: np.ndarray) -> np.ndarray:
-        served = np.bincount(pairs.group_words, group_tables, pairs.n_words)
-        return np.where(served > 0, (served - root.discount) / root_total, unseen)[pairs.group_words]
-
-    def parent() -> np.ndarray:
-        return ((served - shared.discount * group_tables + group_opening * above(group_tables)) / group_customers)[pairs.groups]
 
     def taken(proposed: np.ndarray, last: np.ndarray) -> np.ndarray:
         return np.log(random.uniform(size=len(last))) < proposed - np.where(np.isinf(last), -np.inf, last)
@@ -95,15 +83,41 @@ def sample(pairs: Pairs, own: Level, shared: Level, root: Level, seed: int) -> t
     served = pairs.served(tables)
     group_tables = np.minimum(served, 1)
     weight, group_weight = np.full(len(many), np.inf), np.full(len(served), np.inf)
-    total = np.zeros(len(tables))
+    samples = []
     for sweep in range(SWEEPS):
-        seated, new_weight = seat(pairs.counts[many], (opening * parent())[many], own.discount, random)
+        above = group_chances(pairs, Seating(tables, group_tables), shared, root)[pairs.groups[many]]
+        seated, new_weight = seat(pairs.counts[many], opening[many] * above, own.discount, random)
         take = taken(new_weight, weight)
         tables[many[take]], weight[take] = seated[take], new_weight[take]
         before, served = served, pairs.served(tables)
-        seated, new_weight = seat(served, group_opening * above(group_tables), shared.discount, random)
+        seated, new_weight = seat(served, group_opening * root_chances(pairs, group_tables, root), shared.discount, random)
         take = taken(new_weight, group_weight) | (served != before)
         group_tables, group_weight = np.where(take, seated, group_tables), np.where(take, new_weight, group_weight)
         if sweep >= SWEEPS - SAMPLES:
-            total += (pairs.counts - own.discount * tables + opening * parent()) / customers
-    return tables, group_tables, total / SAMPLES
+            samples.append(Seating(tables.copy(), group_tables))
+    return samples
+
+
+def root_chances(pairs: Pairs, group_tables: np.ndarray, root: Level) -> np.ndarray:
+    """The root's probability of each group's word. Words never seen share the chance of a new dish."""
+    served = np.bincount(pairs.group_words, group_tables, pairs.n_words)
+    total = root.strength + root.customers[0]
+    unseen = (root.strength + root.discount * root.tables[0]) / total
+    return np.where(served > 0, (served - root.discount) / total, unseen)[pairs.group_words]
+
+
+def group_chances(pairs: Pairs, seating: Seating, shared: Level, root: Level) -> np.ndarray:
+    """The probability of each group's word in the group's own context."""
+    opening = shared.strength + shared.discount * shared.tables[pairs.group_contexts]
+    here = pairs.served(seating.tables) - shared.discount * seating.group_tables
+    return (here + opening * root_chances(pairs, seating.group_tables, root)) / (shared.strength + shared.customers[pairs.group_contexts])
+
+
+def chances(pairs: Pairs, seating: Seating, own: Level, shared: Level, root: Level) -> np.ndarray:
+    """The probability of each pair's word in its context.
+
+    Those of all words after one context sum to 1 if the levels hold the totals of this seating.
+    """
+    opening = own.strength + own.discount * own.tables[pairs.contexts]
+    here = pairs.counts - own.discount * seating.tables
+    return (here + opening * group_chances(pairs, seating, shared, root)[pairs.groups]) / (own.strength + own.customers[pairs.contexts])

@@ -18,6 +18,17 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def saved_by(df: DataFrame, key: str, buckets: int, purpose: str) -> DataFrame:
+    """Write ``df`` once as a table bucketed by ``key``: grouping it by ``key`` moves no rows, however often it is done.
+
+    The table lies in the shared folder; its name is unique and is known to this session only.
+    """
+    path = run_dir(df.sparkSession, purpose)
+    name = path.rsplit("/", 1)[1].replace("-", "_")
+    df.repartition(buckets, key).write.bucketBy(buckets, key).option("path", path).saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``{folder}/{name}.parquet`` as it is stored."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
