@@ -97,6 +97,7 @@ def _slices(parts: Iterator[pa.RecordBatch], homes: int) -> Iterator[pa.RecordBa
             tokens.append(END)
             lengths[row] = len(words) + 1
         coded = pa.array(tokens, pa.binary()).dictionary_encode()
+        del tokens  # the largest thing in memory
         words, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy()
         hashes = np.fromiter((xxhash.xxh64_intdigest(word) for word in words), np.uint64, len(words))
         endings = np.fromiter((int.from_bytes(word[-2:], "little") for word in words), np.uint64, len(words))

@@ -21,11 +21,12 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
 def saved_by(df: DataFrame, key: str, buckets: int, purpose: str) -> DataFrame:
     """Write ``df`` once as a table bucketed by ``key``: grouping it by ``key`` moves no rows, however often it is done.
 
+    Every task writes a file for each bucket that it has rows of, so no rows are moved for the writing either.
     The table lies in the shared folder; its name is unique and is known to this session only.
     """
     path = run_dir(df.sparkSession, purpose)
     name = path.rsplit("/", 1)[1].replace("-", "_")
-    df.repartition(buckets, key).write.bucketBy(buckets, key).option("path", path).saveAsTable(name)
+    df.write.bucketBy(buckets, key).option("path", path).saveAsTable(name)
     return df.sparkSession.table(name)
 
 
