@@ -174,7 +174,7 @@ def _seated(table: pa.Table, totals: pa.Table, homes: int, discount: float, shar
     pairs, _, contexts, _, _ = _gathered(table)
     customers, (tables,) = _of_contexts(totals, contexts, homes, 1)
     samples = restaurants.sample(pairs, restaurants.Level(customers, tables, discount), shared, root, table["home"][0].as_py())
-    blobs = [batches.squeeze(x.astype(np.int64)) for seating in samples for x in seating]
+    blobs = [batches.squeeze(x.astype(np.int32)) for seating in samples for x in seating]
     return _sent(table, pairs, contexts, homes, samples, {"seatings": [blobs]})
 
 
@@ -183,20 +183,25 @@ def _sent(table: pa.Table, pairs: restaurants.Pairs, contexts: np.ndarray, homes
     home = table["home"][0].as_py()
     order, edges = _context_order(contexts, homes)
     sums = [np.bincount(pairs.contexts, pairs.counts, len(contexts))] + [np.bincount(pairs.contexts, s.tables, len(contexts)) for s in seatings]
-    cut = [[x[order][a:b] for a, b in zip(edges, edges[1:])] for x in (contexts, *(x.astype(np.int64) for x in sums))]
-    rows = [
-        {"home": home, "context_home": i, "contexts": batches.squeeze(keys), "totals": [batches.squeeze(x) for x in rest]} for i, (keys, *rest) in enumerate(zip(*cut))
-    ]
+    cut = [[batches.squeeze(x[order][a:b]) for a, b in zip(edges, edges[1:])] for x in (contexts, *(x.astype(np.int64) for x in sums))]
+    to_contexts = {"home": [home] * homes, "context_home": range(homes), "contexts": cut[0], "totals": list(zip(*cut[1:]))}
+    found = [_rows(to_contexts), _rows({"home": [home], **one})]
     for sample, seating in enumerate(seatings):
         served = pairs.served(seating.tables)
         top = np.bincount(pairs.group_words, seating.group_tables, pairs.n_words)
-        by_ending = [np.bincount(pairs.group_contexts, x, ENDINGS).astype(np.int64) for x in (served, seating.group_tables, served == 1, served == 2)]
+        by_ending = [np.bincount(pairs.group_contexts, x, ENDINGS) for x in (served, seating.group_tables, served == 1, served == 2)]
         used = np.flatnonzero(by_ending[0])
+        values = [used, *(x[used] for x in by_ending)]
+        at_root = [_ROOT, top.sum(), (top > 0).sum(), (top == 1).sum(), (top == 2).sum()]
         names = ("ending", "customers", "tables", "once", "twice")
-        rows += [{"sample": sample, **dict(zip(names, values))} for values in zip(used.tolist(), *(x[used].tolist() for x in by_ending))]
-        rows.append({"sample": sample, **dict(zip(names, [_ROOT, int(top.sum()), int((top > 0).sum()), int((top == 1).sum()), int((top == 2).sum())]))})
-    rows.append({"home": home, **{name: column[0] for name, column in one.items()}})
-    return pa.Table.from_pylist(rows, _TOTALS_SCHEMA)
+        found.append(_rows({"sample": np.full(len(used) + 1, sample), **{n: np.append(x, r).astype(np.int64) for n, x, r in zip(names, values, at_root)}}))
+    return pa.concat_tables(found)
+
+
+def _rows(columns: dict) -> pa.Table:
+    """A table with the columns of all totals; those not given are null."""
+    size = len(next(iter(columns.values())))
+    return pa.table([pa.array(columns[f.name]).cast(f.type) if f.name in columns else pa.nulls(size, f.type) for f in _TOTALS_SCHEMA], _TOTALS_SCHEMA)
 
 
 def _whole(sent: DataFrame) -> DataFrame:
@@ -259,7 +264,7 @@ def _probabilities(
     """For each slice, the log10 probability of its pairs and how often each pair's word was learned."""
     pairs, word, contexts, places, sizes = _gathered(table)
     customers, tables = _of_contexts(totals, contexts, homes, len(shared))
-    blobs = [batches.expand(x, np.int64) for x in totals["seatings"].drop_null()[0].as_py()]
+    blobs = [batches.expand(x, np.int32) for x in totals["seatings"].drop_null()[0].as_py()]
     total = np.zeros(len(pairs.counts))
     for seating, own, parent, root in zip(zip(blobs[::2], blobs[1::2]), tables, shared, roots):
         total += restaurants.chances(pairs, restaurants.Seating(*seating), restaurants.Level(customers, own, discount), parent, root)

@@ -94,7 +94,7 @@ def sample(pairs: Pairs, own: Level, shared: Level, root: Level, seed: int) -> l
         take = taken(new_weight, group_weight) | (served != before)
         group_tables, group_weight = np.where(take, seated, group_tables), np.where(take, new_weight, group_weight)
         if sweep >= SWEEPS - SAMPLES:
-            samples.append(Seating(tables.copy(), group_tables))
+            samples.append(Seating(tables.astype(np.int32), group_tables.astype(np.int32)))
     return samples
 
 
