@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablesync.operators.dedup import dedupe_by_seq
+from tablesync.operators.dedup import dedupe_by_seq, histories
 
 INSERT, UPDATE, DELETE = "I", "U", "D"
 DONE = "DONE"
@@ -47,7 +47,7 @@ def stamp_all(changes: DataFrame) -> DataFrame:
     ordered by ``op_ts`` then ``seq`` within an id; copies of a ``seq`` count once.
     """
     w = _history_window()
-    stamped = dedupe_by_seq(changes).select(
+    stamped = histories(changes).select(
         "*",
         F.min(_created()).over(w).alias("created_at"),
         F.col("op_ts").alias("updated_at"),
@@ -119,7 +119,7 @@ def version_history(changes: DataFrame) -> DataFrame:
     ``closed_by_delete`` says whether that change was a delete.
     """
     w = Window.partitionBy("id").orderBy("op_ts", "seq")
-    nxt = dedupe_by_seq(changes).select(
+    nxt = histories(changes).select(
         "*",
         F.lead("op_ts").over(w).alias("valid_to"),
         F.lead("op").over(w).alias("_next_op"),

@@ -35,6 +35,7 @@ from tablesync.plans.runs import missing_windows
 from tablesync.plans.sync import apply_window, replica_store
 from tablesync.schema import TXN, TXN_HD
 from tablesync.session import apply_conf, checkpoint_dir
+from tablesync.sources import fs
 from tablesync.sources.replica import ReplicaStore
 from tablesync.sources.tables import read_table
 
@@ -247,8 +248,9 @@ def catch_up_change_log_hard(
 
 
 def resumable_path(spark: SparkSession, name: str, root: str) -> str:
-    """The replica's place for a restartable job: one per job and input folder."""
-    digest = hashlib.sha1(root.encode("utf-8")).hexdigest()[:16]
+    """The replica's place for a restartable job: one per job and state of the input files."""
+    files = [fs.describe(spark, f"{root.rstrip('/')}/{table}.parquet") for table in ("txn_snapshot", "txn_replica")]
+    digest = hashlib.sha1(repr((root, files)).encode("utf-8")).hexdigest()[:16]
     return f"{checkpoint_dir(spark)}/tablesync/{name}-{digest}"
 
 
@@ -296,6 +298,12 @@ def run_missed_windows(
     return store.read()
 
 
+def changed_histories(changes: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """The changes up to ``end`` of the ids that changed in the window: all that its row versions depend on."""
+    up_to_end = changes.where(F.col("op_ts") <= F.lit(end).cast("timestamp_ntz"))
+    return up_to_end.join(filter_window(changes, "op_ts", start, end).select("id").distinct(), "id", "left_semi")
+
+
 def change_log_sync_soft(
     spark: SparkSession,
     root: str,
@@ -304,7 +312,7 @@ def change_log_sync_soft(
 ) -> DataFrame:
     """Upsert one window of change-log versions into the soft-delete replica."""
     apply_conf(spark)
-    versions = change_versions(read_table(spark, root, "txn_changes"))
+    versions = change_versions(changed_histories(read_table(spark, root, "txn_changes"), start, end))
     batch = latest_per_key(filter_window(versions, "updated_at", start, end), "id", ["updated_at", "seq"])
     store = replica_store(spark, root, "txn_replica", TXN)
     apply_window(store, batch.drop("seq"), start, end, LOOKBACK)
@@ -320,7 +328,7 @@ def change_log_sync_hard(
     """Upsert one window of change-log versions into the hard-delete replica, then delete."""
     apply_conf(spark)
     changes = read_table(spark, root, "txn_changes")
-    versions = change_versions(changes)
+    versions = change_versions(changed_histories(changes, start, end))
     batch = latest_per_key(filter_window(versions, "updated_at", start, end), "id", ["updated_at", "seq"])
     tombs = filter_window(deletion_tombstones(changes), "deleted_at", start, end)
     store = replica_store(spark, root, "txn_replica_hd", TXN_HD)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tablesync.functions.windows import floor_hour, hours, label_ymd, label_ymdh, window_starts
 from tablesync.operators import audit
-from tablesync.operators.dedup import dedupe_by_seq
+from tablesync.operators.dedup import dedupe_by_seq, histories
 from tablesync.session import apply_conf
 from tablesync.sources.tables import read_table
 
@@ -126,7 +126,7 @@ def windows_to_rerun(spark: SparkSession, root: str) -> DataFrame:
 
 def status_transitions(spark: SparkSession, root: str) -> DataFrame:
     """How often each status follows each other, over consecutive changes of an id."""
-    log = dedupe_by_seq(_log(spark, root))
+    log = histories(_log(spark, root))
     w = Window.partitionBy("id").orderBy("op_ts", "seq")
     prev = log.select("op", "last_status", F.lag("last_status").over(w).alias("from_status"),
                       F.lag("seq").over(w).alias("_prev_seq"))

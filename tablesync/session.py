@@ -3,8 +3,8 @@
 Jobs that persist intermediate state (replica stores, staging tables, progress
 records) write below the folder the cluster names in ``spark.checkpoint.dir``,
 which on a cluster is shared storage every executor can reach. When it is
-unset (a local session, a test) a fresh temporary folder is taken and set, so
-that later jobs in the same session find it.
+unset, a local session takes a fresh temporary folder and sets it, so that later
+jobs in the same session find it; on a cluster that is an error.
 """
 
 from __future__ import annotations
@@ -52,12 +52,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for durable intermediate state.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). Only
-    when neither is set is a temporary folder created and registered.
+    when neither is set does a local session create and register a temporary folder.
     """
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="tablesync-")
         spark.sparkContext.setCheckpointDir(configured)
         configured = spark.sparkContext.getCheckpointDir() or configured

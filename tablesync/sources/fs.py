@@ -72,6 +72,13 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def describe(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Name, size and time of change of the file, or of the entries of the folder, at ``path``."""
+    fs, p = _fs(spark, path)
+    entries = fs.listStatus(p) if fs.exists(p) else []
+    return sorted((str(s.getPath().getName()), int(s.getLen()), int(s.getModificationTime())) for s in entries)
+
+
 def delete_tree(spark: SparkSession, path: str) -> None:
     """Remove a folder this package created earlier in the same run."""
     fs, p = _fs(spark, path)
