@@ -106,10 +106,14 @@ def place(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     return sequence, offset
 
 
-def pack_documents(docs: DataFrame) -> DataFrame:
-    """Where each piece of every document stands in the training sequences, with a checksum of its ids."""
+def pack_documents(docs: DataFrame, with_tokens: bool = False) -> DataFrame:
+    """Where each piece of every document stands in the training sequences, with a checksum of its ids.
+
+    ``with_tokens`` adds the ids themselves, as ``token_pieces`` describes them: a sequence is
+    its pieces' ``tokens`` in the order of their ``offset``.
+    """
     pieces = token_pieces(docs, f"{word_tokens.tokenizer_folder()}/{RANK_FILE}")
-    checked = pieces.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"))
+    checked = pieces.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"), *(["tokens"] if with_tokens else []))
     return pack(checked, docs.count() // BLOCK_DOCUMENTS)
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.llm.store import read
+from tablesync.llm.store import read, unused
 
 KEY_SETTING = "tablesync.pseudonyms.key"
 ROUNDS = 8
@@ -23,11 +23,12 @@ DAY = r"(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})"
 DATE = rf"{DAY}(?:(?=T\d|[/-]{DAY})|(?![\w/-]|\.\d))"
 INTERVAL_START = rf"(?:{DAY}|T\d\d[\d:.+-]{{0,24}})[/-]"
 ADDRESS = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)"
-SOCIAL = r"\d{3}-\d{2}-\d{4}(?![\w-]|\.\d)"
+SOCIAL = r"(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\w-]|\.\d)"
 PHONE = (
     r"(?:\+\d{1,3}[ .-]?|1[.-])?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3}[ .-]?\d{4}(?![\w-]|\.\d)"
     r"|\+\d(?:[ ./()-]{0,2}\d){7,14}(?!\d)"  # other countries group their digits in many ways
 )
+ISSUER = r"^(?:[3-6]|2[2-7])"  # how the numbers of payment cards begin
 CARD = r"\d(?:[ -]?\d){12,18}(?![\w-]|\.\d)"
 PRIVATE = rf"(?<!\w)(?:{EMAIL}|{SECRET}|(?=[\d+(])(?:(?<!\d[./-])(?:{DATE}|{ADDRESS}|{SOCIAL}|{PHONE}|{CARD})|(?<={INTERVAL_START}){DATE}))"
 
@@ -39,12 +40,14 @@ def pseudonymise(docs: DataFrame, key: str, text_column: str = "text") -> DataFr
     """``docs`` with every personal value in ``text_column`` replaced; all columns and rows are kept.
 
     Replaced are e-mail addresses (the part before the ``@``), card and phone numbers, social
-    security numbers, IPv4 addresses, dates, and access keys and passwords. Valid dates and
-    addresses stay valid, and a card number keeps a right (or wrong) check digit. Impossible
-    dates are left. Equal digits map to equal digits, however they are spaced. Null texts stay
-    null; texts without personal data come back unchanged.
+    security numbers, IPv4 addresses, dates, and access keys and passwords. Valid dates,
+    addresses and card numbers stay valid. Impossible
+    dates are left, and so are long numbers that no card can have: those with a wrong check
+    digit or beginning. Equal digits map to equal digits, however they are spaced, and addresses
+    that differ in case alone to pseudonyms that do. Null texts stay null; texts without
+    personal data come back unchanged.
     """
-    found, parts = "_private_values", "_text_between"
+    found, parts = unused(docs, "found"), unused(docs, "parts")
     text = F.col(text_column)
     names = docs.columns
     rebuilt = F.concat_ws(
@@ -87,7 +90,7 @@ def _scrambled(value: Column, key: str) -> Column:
     start = F.struct(F.substr(value, F.lit(1), half).alias("a"), F.substr(value, half + 1).alias("b"))
 
     def step(state: Column, turn: Column) -> Column:
-        return F.struct(state["b"].alias("a"), _shifted(state["a"], _noise(key, turn, state["b"])).alias("b"))
+        return F.struct(state["b"].alias("a"), _shifted(state["a"], _noise(key, turn, F.lower(state["b"]))).alias("b"))
 
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, step, lambda state: F.concat(state["a"], state["b"]))
 
@@ -105,13 +108,15 @@ def _shifted(half: Column, noise: Column) -> Column:
 
 
 def _digits(value: Column, key: str) -> Column:
-    """Other digits in the same places. Card numbers end as far from the right check digit as before."""
+    """Other digits in the same places. A card number keeps its issuer's first two digits and gets a right
+    check digit; a number as long as a card's that is none stays as it is."""
     digits = F.regexp_replace(value, r"\D", "")
-    body = F.substr(digits, F.lit(1), F.length(digits) - 1)
-    changed = _scrambled(body, key)
-    last = (F.right(digits, F.lit(1)).cast("int") + _luhn(changed) - _luhn(body) + 10) % 10
-    is_card = F.length(digits) >= 13
-    return _refilled(value, F.when(is_card, F.concat(changed, last.cast("string"))).otherwise(_scrambled(digits, key)))
+    size = F.length(digits)
+    body = F.substr(digits, F.lit(1), size - 1)
+    changed = F.concat(F.substr(digits, F.lit(1), F.lit(2)), _scrambled(F.substr(body, F.lit(3)), key))
+    is_card = digits.rlike(ISSUER) & (_luhn(body) == F.right(digits, F.lit(1)).cast("int"))
+    card = F.when(is_card, F.concat(changed, _luhn(changed).cast("string"))).otherwise(digits)
+    return _refilled(value, F.when((size >= 13) & ~value.startswith("+"), card).otherwise(_scrambled(digits, key)))
 
 
 def _luhn(body: Column) -> Column:

@@ -70,8 +70,8 @@ def _describe(text: bytes) -> tuple[float, ...]:
     )
 
 
-def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Model | None:
-    """Fit ``labelled(doc_id, stats, quality)``; ``None`` unless both labels 0 and 1 occur.
+def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Model | float:
+    """Fit ``labelled(doc_id, stats, quality)``; the only label there is, or 1 without any, unless both occur.
 
     The ridge weights come from about ``sample_rows`` labelled rows at most, chosen by hash.
     Every task sums the normal equations of its rows, so only those sums reach the driver. A
@@ -82,7 +82,7 @@ def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Model | None:
     moments = [f(F.col("stats")[i]) for i in range(len(STATISTICS)) for f in (F.avg, F.stddev_pop)]
     total, good, *moments = labelled.agg(F.count("*"), F.sum("quality"), *moments).first()
     if not total or good in (0, total):
-        return None
+        return float(not total or good > 0)
     mean, scale = np.array(moments[::2]), np.maximum(np.array(moments[1::2]), 1e-6)
     sample = labelled.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 20)) < sample_rows / total * (1 << 20))
 
@@ -93,7 +93,7 @@ def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Model | None:
             gram += features.T @ np.column_stack([features, part.column("quality").to_numpy().astype(float)])
         yield pa.RecordBatch.from_arrays([pa.array([gram.tobytes()])], ["gram"])
 
-    parts = sample.where(~share).select("stats", "quality").coalesce(16).mapInArrow(sums, "gram binary").collect()
+    parts = sample.where(~share).select("stats", "quality").repartition(16).mapInArrow(sums, "gram binary").collect()
     gram = sum(np.frombuffer(row.gram).reshape(FEATURES + 1, FEATURES + 2) for row in parts)
     weights = np.linalg.solve(gram[:, :-1] + RIDGE * max(1.0, gram[-1, -2]) * np.eye(FEATURES + 1) / FEATURES, gram[:, -1])
     raw = Model(mean, scale, weights, np.array([]), np.array([]))
@@ -110,10 +110,10 @@ def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Model | None:
     return raw._replace(steps=steps, levels=_isotonic(levels, sizes))
 
 
-def score(stats: DataFrame, model: Model | None, *keep: str) -> DataFrame:
-    """``(doc_id, score)`` and the columns to ``keep``. Without a model every text scores 1."""
-    if model is None:
-        return stats.select("doc_id", *keep, F.lit(1.0).alias("score"))
+def score(stats: DataFrame, model: Model | float, *keep: str) -> DataFrame:
+    """``(doc_id, score)`` and the columns to ``keep``. A number as the model is every text's score."""
+    if isinstance(model, float):
+        return stats.select("doc_id", *keep, F.lit(model).alias("score"))
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:

@@ -30,6 +30,11 @@ def saved_by(df: DataFrame, key: str, buckets: int, purpose: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, made longer than all column names of ``df``."""
+    return name + "_" * max([0, *map(len, df.columns)])
+
+
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``{folder}/{name}.parquet`` as it is stored."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")

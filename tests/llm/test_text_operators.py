@@ -159,6 +159,7 @@ def test_quality_is_learned_and_odd_texts_are_scored(spark):
     assert len(rows) == 400 + len(ODD_TEXTS) and all(0 <= r.score <= 1 for r in rows)
     assert all((r.score >= 0.5) == (r.doc_id % 2 == 0) for r in rows if r.doc_id < 400)
     assert {r.score for r in quality.classify(docs, labels.limit(0), quality.F.lit(True)).collect()} == {1.0}
+    assert {r.score for r in quality.classify(docs, labels.where("quality = 0"), quality.F.lit(True)).collect()} == {0.0}
 
 
 def test_pseudonyms_keep_formats_and_links(spark):
@@ -200,6 +201,24 @@ def test_pseudonyms_replace_all_common_forms(spark):
     assert found[len(values) :] == unchanged
 
 
+def test_pseudonyms_are_one_to_one_and_leave_other_numbers(spark):
+    # Made up for the test: valid card numbers from a counter, dates, addresses and look-alikes.
+    def card(n):
+        digits = f"4{n:014d}"
+        total = sum(int(d) if i % 2 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(digits))
+        return digits + str(-total % 10)
+
+    values = [card(n * 7919) for n in range(800)] + [f"user{n}@mail.example" for n in range(800)] + [f"20{n // 28:02d}-03-{n % 28 + 1:02d}" for n in range(800)]
+    values += [f"10.{n % 7}.{n // 7}.9" for n in range(800)] + [f"{n + 100}-45-6789" for n in range(500)]
+    kept = ["order 1234567890123456", "978-0-306-40615-7", "1700000000000", "4111111111111112", "000-12-3456", "7536784127813050"]
+    texts = values + kept + ["Ann.Lee@x.org", "ann.lee@x.org"]
+    found = [r.text for r in pseudonyms.pseudonymise(documents(spark, texts).withColumn("found", packing.F.lit(1)), "key").orderBy("doc_id").collect()]
+    assert len(set(found[: len(values)])) == len(values)
+    assert sum(a == b for a, b in zip(values, found)) < 5
+    assert all(card(int(new[1:15]))[:15] == new[:15] and card(int(new[1:15])) == new for new in found[:800] if new[0] == "4")
+    assert found[len(values) : -2] == kept and found[-2].lower() == found[-1] != "ann.lee@x.org"
+
+
 def test_pipeline_judges_rows_that_share_an_id_or_have_none(spark, tmp_path):
     rng = random.Random(9)
     good = [" ".join("".join(rng.choices("etaoinshr", k=5)) for _ in range(80)) + "." for _ in range(201)]
