@@ -10,25 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.llm import near_text, packing, pseudonyms, quality
-from tablesync.llm.store import read, saved
-
-ROW = "_row_number"
+from tablesync.llm.store import read, saved, unused
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose text the quality classifier scores below one half."""
-    rows = _numbered(docs)
-    scores = quality.classify(rows, read(spark, sf_dir, "labels"), F.lit(True), ROW)
-    return rows.join(scores.where("score < 0.5").select(ROW), ROW, "left_anti").select(*docs.columns)
+    rows, row = _numbered(docs)
+    scores = quality.classify(rows, read(spark, sf_dir, "labels"), F.lit(True), row)
+    return rows.join(scores.where("score < 0.5").select(row), row, "left_anti").select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near-duplicate texts, keep the document with the smallest id."""
-    rows = _numbered(docs)
-    groups = near_text.near_duplicates(rows, id_column=ROW).select(F.col("doc_id").alias(ROW), "component_id")
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
-    first = groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(F.min(order).alias("first"))
-    return rows.join(first.select(f"first.{ROW}"), ROW, "left_semi").select(*docs.columns)
+    rows, row = _numbered(docs)
+    groups = near_text.near_duplicates(rows, id_column=row).select(F.col("doc_id").alias(row), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row)
+    first = groups.join(rows.select(row, "doc_id"), row).groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select(f"first.{row}"), row, "left_semi").select(*docs.columns)
 
 
 def replace_private_values(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,8 +35,8 @@ def replace_private_values(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokenised documents in training sequences."""
-    return packing.pack_documents(docs)
+    """Place the tokenised documents in training sequences, with the token ids of every piece."""
+    return packing.pack_documents(docs, with_tokens=True)
 
 
 STAGES = [
@@ -49,9 +47,10 @@ STAGES = [
 ]
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number for each row, written once so that every reader sees the same numbers."""
-    return saved(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a number for each row, written once so that every reader sees the same, and its column's name."""
+    row = unused(docs, "row")
+    return saved(docs.withColumn(row, F.monotonically_increasing_id()), "rows"), row
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
