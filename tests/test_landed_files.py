@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import json
 import random
 import tempfile
@@ -134,6 +135,16 @@ def test_profile_lists_every_field_and_type(spark):
     }
 
 
+def test_profile_does_not_sort_the_fields_of_all_lines(spark, capsys):
+    apply_conf(spark)
+    root = tempfile.mkdtemp(prefix="files-")
+    add(spark, root, "change_files", [(SOFT % 1, 1, '{"id": 1}')])
+    files.profile_file_fields(spark, root).explain()
+    after_fields = capsys.readouterr().out.split("Generate ")[0].splitlines()[::-1]
+    steps = list(itertools.takewhile(lambda step: "Exchange" not in step, after_fields))
+    assert any("HashAggregate" in step for step in steps) and not any("Sort" in step for step in steps)
+
+
 def test_deliveries_match_notices_with_lines_in_any_order(spark):
     apply_conf(spark)
     root, work = tempfile.mkdtemp(prefix="files-"), tempfile.mkdtemp(prefix="work-")
