@@ -1,13 +1,13 @@
 """Keeping one row per key.
 
-All reductions here are grouped aggregations (``max_by`` over an ordering
+Reductions to the latest row are grouped aggregations (``max_by`` over an ordering
 struct) rather than ranking windows, so Spark combines map-side before the
 shuffle and a hot key never has to fit one task's sort buffer.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -59,6 +59,10 @@ def latest_tombstone(tombstones: DataFrame, key: str = "customer_id", version: s
 def histories(changes: DataFrame) -> DataFrame:
     """Each change once, with all changes of an id in one partition.
 
-    Copies share their ``id`` and ``seq``. Windows over an id need no further shuffle.
+    Copies share their ``id`` and ``seq``, and their time with these. Windows over an id need no
+    further shuffle; those ordered by ``op_ts`` and ``seq`` need no further sort either.
     """
-    return changes.repartition("id").dropDuplicates(["id", "seq"])
+    in_order = Window.partitionBy("id").orderBy("op_ts", "seq")
+    seq = F.struct("seq")  # so that the first change, which has none before it, differs from one without a seq
+    marked = changes.repartition("id").withColumn("_copy", F.lag(seq).over(in_order).eqNullSafe(seq))
+    return marked.where(~F.col("_copy")).drop("_copy")

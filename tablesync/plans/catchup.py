@@ -21,7 +21,7 @@ import datetime as dt
 import hashlib
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,13 +54,15 @@ HARD_WINDOWS_PER_COMMIT = 24 * 14
 def window_entries(rows: DataFrame, cursor: str, first: dt.datetime, last: dt.datetime, order: list) -> DataFrame:
     """The latest row per (id, window) for every hourly window in ``[first, last]``.
 
-    Each row is tagged with the start of each window holding its ``cursor``
-    (two when it lies exactly on the hour).
+    Each row is tagged with the start of each window holding its ``cursor`` (two when it lies
+    exactly on the hour), unless the id's next row lies in that window too. ``order`` starts with
+    ``cursor``. One sort by id serves the whole step, also for rows that come sorted that way.
     """
-    tagged = rows.withColumn("window_start", F.explode(window_starts(cursor))).where(
-        F.col("window_start").between(F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz"))
-    )
-    return latest_per_key(tagged, ["id", "window_start"], order)
+    following = F.lead(cursor).over(Window.partitionBy("id").orderBy(*order))
+    tagged = rows.withColumn("_next", following).withColumn("window_start", F.explode(window_starts(cursor)))
+    latest = F.col("id").isNull() | F.col("_next").isNull() | (F.col("_next") > F.col("window_start") + F.lit(HOUR))
+    within = F.col("window_start").between(F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz"))
+    return tagged.where(within & latest).drop("_next")
 
 
 def tombstone_windows(tombstones: DataFrame, first: dt.datetime, last: dt.datetime) -> DataFrame:

@@ -13,6 +13,7 @@ import tempfile
 
 import pytest
 
+from tablesync import schema as tables
 from tablesync.plans import catchup
 
 from conftest import assert_same_rows, duck
@@ -133,6 +134,17 @@ def test_catch_up_change_log_hard(spark, sf_medium):
     assert_same_rows([tuple(r) for r in got], expected, "catch_up_change_log_hard")
 
 
+def sorts_of_entries(spark, capsys, schema):
+    """How often the batch rows of all windows are sorted on their way from the change log."""
+    changes = spark.createDataFrame([], tables.TABLES["txn_changes"])
+    catchup.change_log_entries(changes, *catchup.SPAN, schema.fieldNames()).explain()
+    return capsys.readouterr().out.count("Sort")
+
+
+def test_hard_delete_entries_sort_the_change_log_once(spark, capsys):
+    assert sorts_of_entries(spark, capsys, tables.TXN_HD) == 1
+
+
 def test_resume_after_interruptions_equals_one_run(spark, sf_small):
     con = duck(sf_small)
     expected = replay(fetch(con, "SELECT * FROM txn_replica"), fetch(con, "SELECT * FROM txn_snapshot"), [],
