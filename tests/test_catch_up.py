@@ -145,6 +145,19 @@ def test_hard_delete_entries_sort_the_change_log_once(spark, capsys):
     assert sorts_of_entries(spark, capsys, tables.TXN_HD) == 1
 
 
+def test_soft_delete_entries_sort_the_change_log_once(spark, capsys):
+    assert sorts_of_entries(spark, capsys, tables.TXN) == 1
+
+
+def test_entries_hold_the_latest_version_of_each_window(spark):
+    at = lambda hour, minute=0: dt.datetime(2024, 10, 1, hour, minute)
+    log = [(1, "I", at(1, 10)), (2, "U", at(1, 50)), (2, "U", at(1, 50)), (3, "U", at(2)), (4, "U", at(2)), (5, "D", at(2, 30)), (6, "U", at(4))]
+    changes = spark.createDataFrame([(seq, op, t, 7, "A", str(seq), None, None, t) for seq, op, t in log], tables.TABLES["txn_changes"])
+    entries = catchup.change_log_entries(changes, at(0), at(3), tables.TXN.fieldNames())
+    found = sorted((r.window_start, r.last_status, r.created_at) for r in entries.collect())
+    assert found == [(at(1), "4", at(1, 10)), (at(2), "4", at(1, 10)), (at(3), "6", at(1, 10))]
+
+
 def test_resume_after_interruptions_equals_one_run(spark, sf_small):
     con = duck(sf_small)
     expected = replay(fetch(con, "SELECT * FROM txn_replica"), fetch(con, "SELECT * FROM txn_snapshot"), [],
