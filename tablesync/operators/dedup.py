@@ -7,9 +7,14 @@ shuffle and a hot key never has to fit one task's sort buffer.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Rows of a change log that one task sorts at most, unless a single id has more.
+CHANGES_PER_TASK = 250_000
+
 
 def dedupe_by_seq(changes: DataFrame, key: str = "seq") -> DataFrame:
     """Drop redelivered copies: rows sharing ``key`` are copies of one change."""
@@ -56,6 +61,20 @@ def latest_tombstone(tombstones: DataFrame, key: str = "customer_id", version: s
     return tombstones.groupBy(key).agg(F.max(version).alias(version))
 
 
+def gather_by_id(changes: DataFrame) -> DataFrame:
+    """``changes`` with those of an id in one partition, and more partitions the more changes there are.
+
+    Adaptive execution merges small partitions but cannot split one that must hold whole ids, so
+    with a fixed number of them each task would sort more as the log grows. Counting a stored
+    log reads little more than its files' footers.
+    """
+    rows = changes.count()
+    if rows <= CHANGES_PER_TASK:
+        return changes.repartition("id")
+    cores = changes.sparkSession.sparkContext.defaultParallelism
+    return changes.repartition(max(cores, math.ceil(rows / CHANGES_PER_TASK)), "id")
+
+
 def histories(changes: DataFrame) -> DataFrame:
     """Each change once, with all changes of an id in one partition.
 
@@ -64,5 +83,5 @@ def histories(changes: DataFrame) -> DataFrame:
     """
     in_order = Window.partitionBy("id").orderBy("op_ts", "seq")
     seq = F.struct("seq")  # so that the first change, which has none before it, differs from one without a seq
-    marked = changes.repartition("id").withColumn("_copy", F.lag(seq).over(in_order).eqNullSafe(seq))
+    marked = gather_by_id(changes).withColumn("_copy", F.lag(seq).over(in_order).eqNullSafe(seq))
     return marked.where(~F.col("_copy")).drop("_copy")

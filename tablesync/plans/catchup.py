@@ -74,11 +74,11 @@ def tombstone_windows(tombstones: DataFrame, first: dt.datetime, last: dt.dateti
     return tagged.where(F.col("window_start").between(lo, hi)).distinct()
 
 
-def _materialise(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` partitioned by the day of ``window_start`` and read it back."""
-    day = F.to_date("window_start").alias("window_day")
-    df.withColumn("window_day", day).write.mode("errorifexists").partitionBy("window_day").parquet(path)
-    schema = T.StructType([*df.schema.fields, T.StructField("window_day", T.DateType())])
+def _materialise(df: DataFrame, path: str, start: dt.datetime, hours: int) -> DataFrame:
+    """Write ``df`` partitioned by the span of ``hours`` from ``start`` on that holds ``window_start``, and read it back."""
+    since = F.timestamp_diff("HOUR", F.lit(start).cast("timestamp_ntz"), F.col("window_start"))
+    df.withColumn("span", F.floor(since / hours).cast("int")).write.mode("errorifexists").partitionBy("span").parquet(path)
+    schema = T.StructType([*df.schema.fields, T.StructField("span", T.IntegerType())])
     return df.sparkSession.read.schema(schema).parquet(path)  # there may be no rows, and so no files
 
 
@@ -117,12 +117,12 @@ def catch_up(
     if start > last:
         return 0
     lo, hi = F.lit(start).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz")
-    # Materialise the batch rows and tombstones once, laid out by day of their
-    # window, so each group reads only its own days instead of recomputing them.
+    # Materialise the batch rows and tombstones once, laid out by spans as long as a
+    # commit's, so each group reads one or two of them instead of recomputing its rows.
     work = f"{store.root}/_work/{uuid.uuid4().hex[:12]}"
-    entries = _materialise(entries.where(F.col("window_start").between(lo, hi)), f"{work}/entries")
+    entries = _materialise(entries.where(F.col("window_start").between(lo, hi)), f"{work}/entries", start, windows_per_commit)
     if tombstones is not None:
-        tombstones = _materialise(tombstones.where(F.col("window_start").between(lo, hi)), f"{work}/tombstones")
+        tombstones = _materialise(tombstones.where(F.col("window_start").between(lo, hi)), f"{work}/tombstones", start, windows_per_commit)
     # The distinct non-empty window starts: at most one value per hour of the span.
     busy = entries.select("window_start")
     if tombstones is not None:
@@ -132,7 +132,8 @@ def catch_up(
     for group in _chunks(windows, windows_per_commit):
         g0, g1 = group[0], group[-1]
         glo, ghi = F.lit(g0).cast("timestamp_ntz"), F.lit(g1).cast("timestamp_ntz")
-        in_group = F.col("window_day").between(F.lit(g0.date()), F.lit(g1.date())) & F.col("window_start").between(glo, ghi)
+        spans = [(g - start) // (windows_per_commit * HOUR) for g in (g0, g1)]
+        in_group = F.col("span").between(*spans) & F.col("window_start").between(glo, ghi)
         merge_in_order(
             store,
             hourly_scope(entries.where(in_group), lookback),

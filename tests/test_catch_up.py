@@ -9,11 +9,13 @@ for hard deletes remove in-scope rows of customers with tombstones in it.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import tempfile
 
 import pytest
 
 from tablesync import schema as tables
+from tablesync.operators.dedup import histories
 from tablesync.plans import catchup
 
 from conftest import assert_same_rows, duck
@@ -149,6 +151,12 @@ def test_soft_delete_entries_sort_the_change_log_once(spark, capsys):
     assert sorts_of_entries(spark, capsys, tables.TXN) == 1
 
 
+def test_a_longer_change_log_is_sorted_by_more_tasks(spark, capsys):
+    changes = spark.range(2_500_000).selectExpr("id AS seq", "id", "timestamp_ntz'2024-10-01 00:00:00' AS op_ts")
+    histories(changes).explain()
+    assert re.findall(r"hashpartitioning\(id#\d+L?, (\d+)\)", capsys.readouterr().out) == ["10"]
+
+
 def test_entries_hold_the_latest_version_of_each_window(spark):
     at = lambda hour, minute=0: dt.datetime(2024, 10, 1, hour, minute)
     log = [(1, "I", at(1, 10)), (2, "U", at(1, 50)), (2, "U", at(1, 50)), (3, "U", at(2)), (4, "U", at(2)), (5, "D", at(2, 30)), (6, "U", at(4))]
