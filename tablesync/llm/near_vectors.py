op8_link_embeddings: compare each pair of near embeddings in one bucket

Symptom: A few tasks that compare the codes of embeddings ran far longer than the rest, most of all with a large group of near copies.
Evidence: Near copies share up to 68 buckets, and each bucket gave all their pairs again. With one large group, that stage wrote 29,398,096 pairs for 512,085 different ones; its longest task took 6.3 s, the median task 0.10 s (event log, local[6], 211 partitions).
Fix: Only one bucket gives a pair. Codes with equal bits take turns over the buckets they share, so a large group is compared in many tasks. The pairs found are the same.
Effect: at 0.6 GB of input CPU 262 -> 278 s, shuffle 0.58 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 3516 -> 1792 s, shuffle 29.51 -> 27.90 GB, spill 2.81 -> 0.00 GB, read 2.21 -> 2.21 GB, longest task 184 -> 45 s, peak JVM execution memory of a task 1778 -> 537 MB; with hot keys, at 0.6 GB of input CPU 3993 -> 562 s, shuffle 3.68 -> 1.73 GB, spill 6.63 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 385 -> 15 s, peak JVM execution memory of a task 1845 -> 772 MB.

@@ -18,6 +18,9 @@ SAMPLE_ROWS = 16_384
 ROTATIONS = 40
 CODE_BITS, BANDS = 64, 4
 MAX_CODE_BITS = 24
+_WIDTH = CODE_BITS // BANDS
+_BAND_BITS = (1 << _WIDTH) - 1
+_FLIPS = np.array([0, *(1 << i for i in range(_WIDTH))], np.int64)
 _PAIRS_AT_ONCE = 4_000_000
 
 
@@ -77,52 +80,71 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
     return labelled.join(known, ["label", "class"]).select("vec_id", "n_links", "component_id")
 
 
+def _meet(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs ``(a, b)`` of the codes that share a bucket, from whole buckets of ``(place, first_id, code)``.
+
+    Near copies share many buckets, but only one of them gives the pair, in the first band that
+    brings both together. If their bits differ there, it is the bucket where the higher of the
+    flipped bits is 0. Codes with equal bits share a bucket for each flip; these take turns, so
+    that a large group of near copies is compared in many tasks.
+    """
+    if not (filled := [part for part in parts if part.num_rows]):
+        return
+    table = pa.Table.from_batches(filled)
+    place, ids, code = (table[c].to_numpy() for c in ("place", "first_id", "code"))
+    band = (place >> _WIDTH) & (BANDS - 1)
+    flip = ((code >> (_WIDTH * band)) ^ place) & _BAND_BITS
+    order = np.lexsort((code, ids, flip, place))
+    place, ids, code, band, flip = place[order], ids[order], code[order].view(np.uint64), band[order], flip[order]
+    rows = np.arange(len(place))
+    bucket = np.searchsorted(place, place)
+    continues = np.append(False, (place[1:] == place[:-1]) & (flip[1:] == flip[:-1]))
+    equals = np.maximum.accumulate(np.where(continues, 0, rows))
+    # Each entry meets a range of those before it: lower flips of its bucket, then entries of equal bits.
+    begins = np.where((flip > 0) & (place & flip == 0), bucket, equals)
+    ends = np.where((rows - equals) % len(_FLIPS) == np.searchsorted(_FLIPS, flip), rows, equals)
+    partners = ends - begins
+    at = 0
+    while at < len(place):
+        until = max(at + 1, int(np.searchsorted(np.cumsum(partners[at:]), _PAIRS_AT_ONCE, "right")) + at)
+        size = partners[at:until]
+        a = np.repeat(rows[at:until], size)
+        b = np.arange(len(a)) - np.repeat(np.cumsum(size) - size - begins[at:until], size)
+        near = np.bitwise_count(code[a] ^ code[b]) <= MAX_CODE_BITS
+        a, b = a[near], b[near]
+        for earlier in range(BANDS - 1):
+            differing = ((code[a] ^ code[b]) >> np.uint64(_WIDTH * earlier)) & np.uint64(_BAND_BITS)
+            first = (band[a] <= earlier) | (np.bitwise_count(differing) > 2)
+            a, b = a[first], b[first]
+        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(ids[a], ids[b])), pa.array(np.maximum(ids[a], ids[b]))], ["a", "b"])
+        at = until
+
+
 def _candidates(classes: DataFrame, rotation: np.ndarray) -> DataFrame:
     """Pairs ``(a, b)`` whose codes agree in a band up to two bits, and differ in ``MAX_CODE_BITS`` at most.
 
     Each code enters one table per band under its own bits and under those with any one bit
     flipped; codes two flips apart meet under the code between them.
     """
-    width = CODE_BITS // BANDS
-    flips = np.array([0, *(1 << i for i in range(width))], np.int64)
-
     def enter(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             if not part.num_rows:
                 continue
             code = np.packbits(matrix(part.column("vector")) @ rotation >= 0, axis=1).view(">u8").ravel().astype(np.uint64)
-            bands = np.stack([(code >> np.uint64(width * b)).astype(np.int64) & ((1 << width) - 1) for b in range(BANDS)], 1)
-            keys = (bands[:, :, None] ^ flips) + (np.arange(BANDS)[:, None] << width)
-            repeated = np.repeat(np.arange(part.num_rows), BANDS * len(flips))
+            bands = np.stack([(code >> np.uint64(_WIDTH * b)).astype(np.int64) & _BAND_BITS for b in range(BANDS)], 1)
+            keys = (bands[:, :, None] ^ _FLIPS) + (np.arange(BANDS)[:, None] << _WIDTH)
+            repeated = np.repeat(np.arange(part.num_rows), BANDS * len(_FLIPS))
             yield pa.RecordBatch.from_arrays(
                 [part.column(c).take(pa.array(repeated)) for c in ("label", "first_id")] + [pa.array(code.view(np.int64)[repeated]), pa.array(keys.ravel())],
                 ["label", "first_id", "code", "key"],
             )
 
-    def meet(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (filled := [part for part in parts if part.num_rows]):
-            return
-        table = pa.Table.from_batches(filled)
-        place, ids, code = (table[c].to_numpy() for c in ("place", "first_id", "code"))
-        order = np.lexsort((ids, place))
-        place, ids, code = place[order], ids[order], code[order].view(np.uint64)
-        ends = np.searchsorted(place, place, "right")
-        partners = ends - np.arange(len(place)) - 1
-        at = 0
-        while at < len(place):  # each entry meets those after it in its bucket
-            until = max(at + 1, int(np.searchsorted(np.cumsum(partners[at:]), _PAIRS_AT_ONCE, "right")) + at)
-            size = partners[at:until]
-            a = np.repeat(np.arange(at, until), size)
-            b = np.arange(len(a)) - np.repeat(np.cumsum(size) - size, size) + a + 1
-            near = np.bitwise_count(code[a] ^ code[b]) <= MAX_CODE_BITS
-            pairs = np.unique(np.column_stack([ids[a[near]], ids[b[near]]]), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
-            at = until
-
     label = classes.schema["label"].dataType.simpleString()
     entries = classes.select("label", "first_id", "vector").mapInArrow(enter, f"label {label}, first_id bigint, code bigint, key bigint")
-    places = entries.select(F.xxhash64("label", "key").alias("place"), "first_id", "code").repartition("place")
-    return places.mapInArrow(meet, "a bigint, b bigint").distinct()
+    # The lowest bits of a place are its band and the band's bits, those above are the label's.
+    place = F.shiftleft(F.xxhash64("label"), (BANDS * _BAND_BITS).bit_length()).bitwiseOR(F.col("key"))
+    places = entries.select(place.alias("place"), "first_id", "code").repartition("place")
+    return places.mapInArrow(_meet, "a bigint, b bigint").distinct()
 
 
 def _checked(pairs: DataFrame, classes: DataFrame, min_cosine: float) -> DataFrame:

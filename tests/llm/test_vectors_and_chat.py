@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
 from tablesync.llm import chat, near_vectors, nearest
 from tablesync.llm.components import components
@@ -72,6 +73,37 @@ def test_vector_links_equal_brute_force(spark):
     assert sum(counts.values()) >= 0.99 * linked.sum() and all(n <= linked[i].sum() for i, n in counts.items())
 
 
+def test_each_pair_of_near_codes_comes_from_one_bucket():
+    rng = np.random.default_rng(6)
+    codes = rng.integers(0, 1 << 63, 40, np.int64)[np.arange(400) % 40]
+    for _ in range(6):  # near copies, up to six bits apart from their first code
+        codes ^= np.where(rng.random(400) < 0.5, np.int64(1) << rng.integers(0, 63, 400), 0)
+    flips = [0, *(1 << i for i in range(16))]
+    entries = [(band << 16 | (code >> 16 * band & 0xFFFF) ^ flip, i, code) for i, code in enumerate(codes.tolist()) for band in range(4) for flip in flips]
+    batch = pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in zip(*entries)], ["place", "first_id", "code"])
+    found = [pair for part in near_vectors._meet(iter([batch])) for pair in zip(*(column.to_pylist() for column in part.columns))]
+
+    def meet(x, y):
+        return (x ^ y).bit_count() <= 24 and any(((x ^ y) >> 16 * band & 0xFFFF).bit_count() <= 2 for band in range(4))
+
+    assert sorted(found) == [(i, j) for i in range(400) for j in range(i + 1, 400) if meet(int(codes[i]), int(codes[j]))]
+
+
+def test_equal_codes_are_compared_in_many_buckets():
+    largest = 0
+    for flip in [0, *(1 << i for i in range(16))]:
+        batch = pa.RecordBatch.from_arrays([pa.array([flip] * 170), pa.array(range(170)), pa.array([0] * 170)], ["place", "first_id", "code"])
+        largest = max(largest, sum(part.num_rows for part in near_vectors._meet(iter([batch]))))
+    assert largest < 170 * 169 / 2 / 10
+
+
+def test_vectors_that_share_an_id_link_as_rows_of_their_own(spark):
+    near = [[1.0, 0.0, 0.0], [1.0, 0.01, 0.0], [1.0, 0.0, 0.01]]
+    rows = [(1, near[0], 1), (1, near[1], 1), (2, near[2], 1), (3, near[2], 1), (4, near[0], None), (5, near[0], 2)]
+    found = near_vectors.near_duplicates(with_vectors(spark.createDataFrame(rows, EMBEDDINGS), "vec_id", "embedding", "label")).collect()
+    assert sorted(map(tuple, found)) == [(1, 12, 1), (1, 12, 1), (2, 3, 1), (3, 3, 1), (5, 0, 5)]
+
+
 def test_components_reach_the_smallest_node(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, j) for j in range(101, 140)] + [(5, 5), (None, 3)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
