@@ -72,8 +72,8 @@ def archive_deletes(spark: SparkSession, root: str) -> DataFrame:
 
 def assign_ids(spark: SparkSession, root: str, last_id: int = 100_000_000_000_000) -> DataFrame:
     """New serial ids for the log's inserts, above ``last_id``."""
-    inserts = dedupe_by_seq(_log(spark, root)).where(F.col("op") == audit.INSERT).select("seq", "op_ts")
-    return audit.assign_ids(inserts, last_id).select("seq", "new_id")
+    inserts = _log(spark, root).where(F.col("op") == audit.INSERT).select("seq", "op_ts")
+    return audit.assign_ids(dedupe_by_seq(inserts), last_id).select("seq", "new_id")
 
 
 def change_windows(changes: DataFrame, cursor: str = "op_ts") -> DataFrame:

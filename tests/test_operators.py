@@ -221,3 +221,22 @@ def test_ids_follow_the_order_within_and_across_blocks(spark):
     found = {r["seq"]: r["new_id"] for r in assign_ids(df, 100, block_size=4).collect()}
     in_order = sorted(rows, key=lambda r: (moments.index(r[1]), r[0]))
     assert found == {seq: 101 + i for i, (seq, _) in enumerate(in_order)}
+
+
+def test_rows_without_a_time_or_seq_take_up_a_number_but_are_left_out(spark):
+    rows = [(5, "2024-10-01 10:00:00"), (4, None), (None, "2024-10-01 10:00:00"), (3, "2024-10-01 10:00:00"), (1, "2024-10-02 00:00:00")]
+    df = spark.createDataFrame(rows, "seq long, at string").selectExpr("seq", "cast(at as timestamp_ntz) as op_ts")
+    assert {r["seq"]: r["new_id"] for r in assign_ids(df, 100).collect()} == {3: 103, 5: 104, 1: 105}
+    assert assign_ids(df.where("seq > 9"), 100).collect() == []
+
+
+def test_new_ids_move_each_insert_twice(spark, tmp_path, capsys):
+    """Once to drop redelivered copies and once to sort; only inserts move."""
+    from tablesync.plans.changelog import assign_ids as assign_ids_of_log
+    from tablesync.schema import TABLES
+
+    spark.createDataFrame([], TABLES["txn_changes"]).write.parquet(f"{tmp_path}/txn_changes.parquet")
+    assign_ids_of_log(spark, str(tmp_path)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 2 and plan.count("FileScan") == 1
+    assert "EqualTo(op,I)" in plan
