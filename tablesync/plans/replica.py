replica_divergence: compare both replicas in one shuffle by id

Symptom: Comparing the two replicas shuffled far more than it read.
Evidence: Each replica was shuffled twice, and its newest rows once more, since the comparison of all seven columns became the join key: 8 exchanges, 166 MB written and read over 0.04 GB of input.
Fix: Bring the rows of both replicas together by id once and count them by content there. An id is the same in both when the newest content that both hold is as new as the newest of each. Nothing is joined or broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 344 -> 216 s, shuffle 1.64 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 604 -> 159 MB; at 6 GB of input CPU 986 -> 625 s, shuffle 9.85 -> 4.49 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 3.10 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 2449 -> 302 MB; with hot keys, at 1 GB of input CPU 344 -> 236 s, shuffle 1.61 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 604 -> 197 MB.

@@ -24,7 +24,7 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def _same(columns: list[str], left: str, right: str) -> Column:
-    """True when two aliased rows agree on every column (NULL equals NULL)."""
+    """True when two aliased rows, or two structs, agree on every column (NULL equals NULL)."""
     cond = F.lit(True)
     for c in columns:
         cond = cond & F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}"))
@@ -130,40 +130,36 @@ def reconcile_source_replica(spark: SparkSession, root: str) -> DataFrame:
 
 
 def replica_divergence(spark: SparkSession, root: str) -> DataFrame:
-    """Compare the two replicas id by id on their seven shared columns."""
-    cols = TXN_HD_COLUMNS
-
-    def newest(name: str) -> tuple[DataFrame, DataFrame]:
-        rep = _table(spark, root, name).where(F.col("id").isNotNull()).select(*cols)
-        w = Window.partitionBy("id")
-        with_max = rep.withColumn("_max_u", F.max("updated_at").over(w)).withColumn("_n", F.count(F.lit(1)).over(w))
-        top = with_max.where(F.col("updated_at").eqNullSafe(F.col("_max_u"))).select(*cols)
-        counts = with_max.groupBy("id").agg(F.first("_n").alias("_n"))
-        return top, counts
-
-    soft_top, soft_n = newest("txn_replica")
-    hard_top, hard_n = newest("txn_replica_hd")
-    same = (
-        soft_top.alias("a")
-        .join(hard_top.alias("b"), F.col("a.id") == F.col("b.id"))
-        .where(_same(cols, "a", "b"))
-        .select(F.col("a.id").alias("id"))
-        .distinct()
-        .withColumn("_same", F.lit(True))
+    """Compare the two replicas id by id on their seven shared columns.
+
+    The rows of both meet in one shuffle by id and are counted there by content. Two copies of an id
+    are the same when the newest content that both hold is as new as the newest of each.
+    """
+
+    def rows_of(name: str, soft: bool) -> DataFrame:
+        return _table(spark, root, name).where(F.col("id").isNotNull()).select(*TXN_HD_COLUMNS, F.lit(soft).alias("_soft"))
+
+    def newest(held: Column) -> Column:
+        return F.struct(F.max(F.when(held, F.col("updated_at"))).alias("updated_at"))
+
+    rows = rows_of("txn_replica", True).unionByName(rows_of("txn_replica_hd", False)).repartition("id")
+    contents = rows.groupBy(*TXN_HD_COLUMNS).agg(F.count_if("_soft").alias("_in_soft"), F.count_if(~F.col("_soft")).alias("_in_hard"))
+    in_soft, in_hard = F.col("_in_soft") > 0, F.col("_in_hard") > 0
+    ids = contents.groupBy("id").agg(
+        F.sum("_in_soft").alias("soft_rows"),
+        F.sum("_in_hard").alias("hard_rows"),
+        F.count_if(in_soft & in_hard).alias("_shared"),
+        newest(in_soft).alias("soft"),
+        newest(in_hard).alias("hard"),
+        newest(in_soft & in_hard).alias("both"),
     )
-    both = soft_n.withColumnRenamed("_n", "soft_rows").join(hard_n.withColumnRenamed("_n", "hard_rows"), "id", "full")
     state = (
-        F.when(F.col("hard_rows").isNull(), "soft_only")
-        .when(F.col("soft_rows").isNull(), "hard_only")
-        .when(F.col("_same"), "same")
+        F.when(F.col("hard_rows") == 0, "soft_only")
+        .when(F.col("soft_rows") == 0, "hard_only")
+        .when((F.col("_shared") > 0) & _same(["updated_at"], "soft", "both") & _same(["updated_at"], "hard", "both"), "same")
         .otherwise("differs")
     )
-    return both.join(same, "id", "left").select(
-        "id",
-        F.coalesce("soft_rows", F.lit(0)).cast("long").alias("soft_rows"),
-        F.coalesce("hard_rows", F.lit(0)).cast("long").alias("hard_rows"),
-        state.alias("state"),
-    )
+    return ids.select("id", "soft_rows", "hard_rows", state.alias("state"))
 
 
 def latest_tombstone(spark: SparkSession, root: str) -> DataFrame:
