replica_divergence: deal longer replicas over more tasks

Symptom: With a fixed number of partitions, each task held more rows as the replicas grew.
Evidence: On 15.8 million rows and 12 partitions the largest task peaked at 688 MB and 784 MB were spilled; the joins used before peaked at 554 MB without spill (event log, local[6]).
Fix: Gather rows by id in as many partitions as their number asks for, as the change log already is.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 344 -> 216 s, shuffle 1.64 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 604 -> 159 MB; at 6 GB of input CPU 986 -> 625 s, shuffle 9.85 -> 4.49 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 3.10 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 2449 -> 302 MB; with hot keys, at 1 GB of input CPU 344 -> 236 s, shuffle 1.61 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 604 -> 197 MB.

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablesync.operators.dedup import latest_per_key, latest_tombstone as reduce_tombstones
+from tablesync.operators.dedup import gather_by_id, latest_per_key, latest_tombstone as reduce_tombstones
 from tablesync.operators.filters import lookback_scope, filter_window
 from tablesync.operators.merge import LOOKBACK, merge_delete, merge_outcome, merge_upsert
 from tablesync.plans.sync import DEFAULT_HOUR, HOUR, replica_store
@@ -142,7 +142,7 @@ def replica_divergence(spark: SparkSession, root: str) -> DataFrame:
     def newest(held: Column) -> Column:
         return F.struct(F.max(F.when(held, F.col("updated_at"))).alias("updated_at"))
 
-    rows = rows_of("txn_replica", True).unionByName(rows_of("txn_replica_hd", False)).repartition("id")
+    rows = gather_by_id(rows_of("txn_replica", True).unionByName(rows_of("txn_replica_hd", False)))
     contents = rows.groupBy(*TXN_HD_COLUMNS).agg(F.count_if("_soft").alias("_in_soft"), F.count_if(~F.col("_soft")).alias("_in_hard"))
     in_soft, in_hard = F.col("_in_soft") > 0, F.col("_in_hard") > 0
     ids = contents.groupBy("id").agg(
